@@ -90,10 +90,14 @@ def problem(v: Column | str, dim: int = DEFAULT_DIM) -> Column:
 
 
 def unit(v: Column | str) -> Column:
-    """The vector divided by its length, in double."""
+    """The vector divided by its length, in double; the length is computed once per row."""
     v = _c(v)
-    norm = F.sqrt(squared_norm(v))
-    return F.transform(v, lambda x: x.cast("double") / norm)
+    return F.aggregate(
+        v,
+        F.lit(0.0).cast("double"),
+        lambda acc, x: acc + x.cast("double") * x.cast("double"),
+        lambda acc: F.transform(v, lambda x: x.cast("double") / F.sqrt(acc)),
+    )
 
 
 def to_vector(c: Column | str, dim: int = DEFAULT_DIM) -> Column:

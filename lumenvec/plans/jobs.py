@@ -19,7 +19,7 @@ from lumenvec.operators.encode import embed
 from lumenvec.operators.encoders import TokenHashEncoder, default_encoder
 from lumenvec.operators.flags import ensure_flag, mark_all, mark_processed
 from lumenvec.operators.upsert import upsert
-from lumenvec.plans import presets, refresh, search
+from lumenvec.plans import analytics, presets, refresh, search
 from lumenvec.plans.presets import ENTITIES
 from lumenvec.session import new_run_dir
 from lumenvec.sources.store import TableStore
@@ -388,3 +388,90 @@ def batch_text_search(spark, tables_dir):
 def search_report(spark, tables_dir):
     """Counts of the four vector tables and three sample searches, formatted for reading."""
     return search.report(tables(spark, tables_dir), default_encoder(spark))
+
+
+# -- analyses ----------------------------------------------------------------------------
+def vector_index_export(spark, tables_dir):
+    """Write every usable stored vector with its unit form, as one table for an index."""
+    t = tables(spark, tables_dir)
+    store = TableStore(spark, new_run_dir(spark, "vector-index"), source=t)
+    return store.write("vector_index", analytics.vector_index(t))
+
+
+def related_courses(spark, tables_dir):
+    """For every embedded course, the three most similar other courses."""
+    return analytics.related_courses(tables(spark, tables_dir))
+
+
+def course_comment_centroids(spark, tables_dir):
+    """Per course, the mean vector of its comments."""
+    return analytics.course_comment_centroids(tables(spark, tables_dir))
+
+
+def course_comment_alignment(spark, tables_dir):
+    """How closely each course's vector matches the mean of its comments' vectors."""
+    return analytics.course_comment_alignment(tables(spark, tables_dir))
+
+
+def cluster_comments(spark, tables_dir):
+    """Comments grouped into 24 topics by spherical k-means."""
+    return analytics.cluster_comments(tables(spark, tables_dir))
+
+
+def near_duplicate_groups(spark, tables_dir):
+    """Groups of comments whose vectors are chains of near copies."""
+    return analytics.near_duplicate_groups(tables(spark, tables_dir))
+
+
+def impute_comment_category(spark, tables_dir):
+    """Missing comment categories filled by a vote of the five most similar comments."""
+    return analytics.impute_comment_category(tables(spark, tables_dir))
+
+
+def approx_distinct_texts(spark, tables_dir):
+    """Estimated distinct comment texts per course."""
+    return analytics.approx_distinct_texts(tables(spark, tables_dir))
+
+
+def similarity_quantiles(spark, tables_dir):
+    """Approximate quantiles of the probe comment's similarity to all others."""
+    return analytics.similarity_quantiles(tables(spark, tables_dir))
+
+
+def approx_nearest_stored(spark, tables_dir):
+    """A close stored vector for every newly logged comment vector, by IVF search."""
+    return analytics.approx_nearest_stored(tables(spark, tables_dir))
+
+
+def approx_batch_search(spark, tables_dir):
+    """Every stored search request answered by IVF search."""
+    t = tables(spark, tables_dir)
+    return analytics.approx_batch_search(t, t("search_requests"), default_encoder(spark))
+
+
+# -- streams -----------------------------------------------------------------------------
+def stream_refresh_comments(spark, tables_dir):
+    """Embed comments as they arrive on a stream; returns the final comment_embeddings."""
+    from lumenvec.streaming.refresh_stream import read_stream, refresh_stream
+
+    store = store_for(spark, tables_dir, "stream-refresh")
+    stream = read_stream(spark, tables_dir, "comments", pattern="comments.parquet")
+    return refresh_stream(stream, store, default_encoder(spark), f"{store.root}/_checkpoint")
+
+
+def stream_text_search(spark, tables_dir):
+    """Answer search requests as they arrive on a stream, each exactly once."""
+    from lumenvec.streaming.refresh_stream import read_stream, search_stream
+
+    root = new_run_dir(spark, "stream-search")
+    stream = read_stream(spark, tables_dir, "search_requests", pattern="search_requests.parquet")
+    return search_stream(stream, tables(spark, tables_dir), default_encoder(spark), f"{root}/answers", f"{root}/_checkpoint")
+
+
+def stream_vector_log_merge(spark, tables_dir):
+    """Merge the encoder workers' log into comment_embeddings as it arrives."""
+    from lumenvec.streaming.refresh_stream import log_merge_stream, read_stream
+
+    store = store_for(spark, tables_dir, "stream-merge")
+    stream = read_stream(spark, tables_dir, "comment_vector_log", pattern="comment_vector_log.parquet")
+    return log_merge_stream(stream, store, f"{store.root}/_checkpoint", f"{store.root}/quarantine")

@@ -59,13 +59,21 @@ def refresh_entity(
     max_attempts: int = 3,
     retry_delay: float = 5.0,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows: DataFrame | None = None,
+    run_name: str | None = None,
 ) -> tuple[int, int]:
-    """Refresh one entity; returns (rows found pending, rows stored)."""
-    run = _run_id(spec, run_time)
+    """Refresh one entity; returns (rows found pending, rows stored).
+
+    ``rows`` limits the run to these entity rows (for example one micro-batch of a stream);
+    by default all pending rows of the stored table are taken.  ``run_name`` names the
+    run's intermediate tables; by default it is derived from the entity and ``run_time``.
+    """
+    run = f"_runs/{spec.name}-{run_name}" if run_name else _run_id(spec, run_time)
     texts_name = f"{run}/texts"
     if not store.committed(texts_name):
-        rows = spec.texts(store.read)
-        found = pending(store.read(spec.name), spec.flag).count()
+        source = store.read(spec.name) if rows is None else rows
+        rows = spec.texts(store.read, rows=pending(source, spec.flag))
+        found = pending(source, spec.flag).count()
         buckets = max(1, math.ceil(found / rows_per_bucket))
         snapshot = rows.withColumn("n_buckets", F.lit(buckets)).withColumn(
             "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
