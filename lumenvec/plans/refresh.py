@@ -147,12 +147,12 @@ def refresh_selected(
     unknown = chosen - set(BY_NAME)
     if unknown:
         raise ValueError(f"unknown entities: {sorted(unknown)}")
-    add_missing_flags(store)
     rows = []
     for spec in ENTITIES:
         if chosen and spec.name not in chosen:
             continue
         try:
+            add_missing_flags(store, [spec])
             found, processed = refresh_entity(store, spec, encoder, run_time, **options)
             rows.append((spec.name, found, processed, None))
         except Exception as exc:  # reported in the result; the next entity still runs
