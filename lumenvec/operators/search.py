@@ -23,6 +23,9 @@ from lumenvec.session import ship_library
 #: Largest set of orphan keys that is broadcast to filter vectors without a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
+#: Query sets up to this size are gathered with one collect; larger ones are streamed.
+MAX_COLLECT_QUERIES = 20_000
+
 
 def keep_existing(
     vectors: DataFrame,
@@ -99,10 +102,14 @@ def nearest(
     tie = tuple(t for t in tie if t != group)
     extra = ([group] if group else []) + list(tie)
     parts = []
+    selected = queries.select(*q_cols)
+    # Gather small query sets with one bounded collect; stream larger ones in blocks.
+    first = selected.limit(MAX_COLLECT_QUERIES + 1).collect()
+    source = first if len(first) <= MAX_COLLECT_QUERIES else selected.toLocalIterator()
     block: list = []
     dim = None
     rows_per_block = None
-    for row in queries.select(*q_cols).toLocalIterator():
+    for row in source:
         vec = row[vector]
         if vec is not None and dim is None:
             dim = len(vec)
@@ -128,7 +135,8 @@ def nearest(
     order = [F.col("similarity").desc_nulls_last()] + [F.col(t).asc() for t in tie] + [F.col(key).asc()]
     w = Window.partitionBy(query_key).orderBy(*order)
     ranked = cands.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= F.col("k")).select(
+    limit = F.col("k") if isinstance(k, str) else F.lit(int(k))
+    return ranked.where(F.col("rank") <= limit).select(
         query_key, "rank", *extra, key, "similarity"
     )
 

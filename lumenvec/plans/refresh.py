@@ -4,6 +4,7 @@ One refresh of one entity, for run time ``T``:
 
 1. **Snapshot.**  The pending rows are rendered to text once and written, split into key
    buckets (``pmod(xxhash64(id), n)``).  Flags are later cleared for exactly this snapshot.
+   With nothing pending the run ends here and writes nothing.
 2. **Encode.**  Each bucket is encoded by :func:`lumenvec.operators.encode.embed` and its
    output written as its own table.  A restart skips buckets already written, so finished
    work is never repeated.
@@ -13,7 +14,8 @@ One refresh of one entity, for run time ``T``:
    repeats step 4 on restart and loses nothing.
 
 All intermediate tables live in the run's folder of the :class:`TableStore`, named after the
-entity and ``T``; restarting with the same ``T`` resumes.  Rows whose encoding fails keep
+entity and ``T``, and the two table writes carry the run as their commit tag; restarting
+with the same ``T`` resumes.  Rows whose encoding fails keep
 their flag and any old vector.  Only counts reach the driver.
 """
 
@@ -69,19 +71,23 @@ def refresh_entity(
     run's intermediate tables; by default it is derived from the entity and ``run_time``.
     """
     run = f"_runs/{spec.name}-{run_name}" if run_name else _run_id(spec, run_time)
-    texts_name = f"{run}/texts"
-    if not store.committed(texts_name):
+    snapshots = store.names(f"{run}/texts-")
+    if snapshots:
+        texts_name = snapshots[0]
+        found = None
+    else:
         source = store.read(spec.name) if rows is None else rows
-        rows = spec.texts(store.read, rows=pending(source, spec.flag))
         found = pending(source, spec.flag).count()
+        if found == 0:
+            return 0, 0
         buckets = max(1, math.ceil(found / rows_per_bucket))
-        snapshot = rows.withColumn("n_buckets", F.lit(buckets)).withColumn(
+        texts_name = f"{run}/texts-{buckets:05d}"
+        snapshot = spec.texts(store.read, rows=pending(source, spec.flag)).withColumn(
             "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
         )
         store.write(texts_name, snapshot, partition_by="bucket")
     texts = store.read(texts_name)
-    head = texts.select("n_buckets").limit(1).collect()
-    buckets = head[0]["n_buckets"] if head else 1
+    buckets = int(texts_name.rsplit("-", 1)[1])
 
     encoded_names = []
     for b in range(buckets):
@@ -99,27 +105,26 @@ def refresh_entity(
     encoded = store.read(encoded_names[0])
     for name in encoded_names[1:]:
         encoded = encoded.unionByName(store.read(name))
+    counts = encoded.agg(
+        F.count(F.lit(1)).alias("found"), F.count("embedding").alias("processed")
+    ).collect()[0]
+    found, processed = int(counts["found"]), int(counts["processed"])
+    if processed == 0:
+        return found, 0
     stored = encoded.where(F.col("embedding").isNotNull())
 
-    marker = f"{run}/vectors-written"
-    if not store.committed(marker):
+    if not store.tagged(spec.vector_table, run):
         new = stored.select(
             F.col("id").alias(spec.vector_key),
             "embedding",
             F.lit(run_time).cast("timestamp").alias("created_at"),
         )
-        store.write(spec.vector_table, upsert(store.read(spec.vector_table), new, spec.vector_key))
-        store.write(marker, store.spark.createDataFrame([(1,)], "done int"))
-
-    flags_marker = f"{run}/flags-written"
-    if not store.committed(flags_marker):
-        store.write(spec.name, mark_processed(store.read(spec.name), stored, key=spec.key, done_key="id", flag=spec.flag))
-        store.write(flags_marker, store.spark.createDataFrame([(1,)], "done int"))
+        store.write(spec.vector_table, upsert(store.read(spec.vector_table), new, spec.vector_key), tag=run)
 
-    counts = encoded.agg(
-        F.count(F.lit(1)).alias("found"), F.count("embedding").alias("processed")
-    ).collect()[0]
-    return int(counts["found"]), int(counts["processed"])
+    if not store.tagged(spec.name, run):
+        marked = mark_processed(store.read(spec.name), stored, key=spec.key, done_key="id", flag=spec.flag)
+        store.write(spec.name, marked, tag=run)
+    return found, processed
 
 
 def add_missing_flags(store: TableStore, specs: Iterable[EntitySpec] = ENTITIES) -> None:
@@ -184,8 +189,8 @@ def rebuild(
     No vector is deleted.  Use after changing the encoder, since vectors of two encoders
     must not mix.
     """
-    marker = f"_runs/rebuild-{run_time.strftime('%Y%m%dT%H%M%S%f')}/flags-raised"
-    if not store.committed(marker):
-        flag_everything(store)
-        store.write(marker, store.spark.createDataFrame([(1,)], "done int"))
+    tag = f"_runs/rebuild-{run_time.strftime('%Y%m%dT%H%M%S%f')}"
+    for spec in ENTITIES:
+        if not store.tagged(spec.name, tag):
+            store.write(spec.name, mark_all(store.read(spec.name), spec.flag), tag=tag)
     return refresh_selected(store, encoder, run_time, only=only, report=report, **options)

@@ -21,6 +21,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("seq", T.LongType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 
@@ -37,6 +38,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._source = source
         self._latest: dict[str, str] | None = None
+        self._tags: set[tuple[str, str]] = set()
 
     # -- commit log -------------------------------------------------------------------
     def _load(self) -> dict[str, str]:
@@ -45,7 +47,10 @@ class TableStore:
                 log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
                 rows = (
                     log.groupBy("table_name")
-                    .agg(F.max_by("version", "seq").alias("version"))
+                    .agg(
+                        F.max_by("version", "seq").alias("version"),
+                        F.collect_set("tag").alias("tags"),
+                    )
                     .collect()
                 )
             except Exception as err:  # no commit yet: the folder does not exist
@@ -53,6 +58,7 @@ class TableStore:
                     raise
                 rows = []
             self._latest = {r["table_name"]: r["version"] for r in rows}
+            self._tags = {(r["table_name"], t) for r in rows for t in r["tags"]}
         return self._latest
 
     def refresh(self) -> None:
@@ -62,6 +68,15 @@ class TableStore:
     def committed(self, name: str) -> bool:
         return name in self._load()
 
+    def tagged(self, name: str, tag: str) -> bool:
+        """True when some committed version of ``name`` was written with ``tag``."""
+        self._load()
+        return (name, tag) in self._tags
+
+    def names(self, prefix: str) -> list[str]:
+        """Committed table names that start with ``prefix``."""
+        return sorted(n for n in self._load() if n.startswith(prefix))
+
     def path(self, name: str) -> str | None:
         version = self._load().get(name)
         return None if version is None else f"{self.root}/{name}/{version}"
@@ -75,8 +90,14 @@ class TableStore:
             raise KeyError(f"table {name} has no committed version")
         return self._source(name)
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``name``, commit it, and return it read back."""
+    def write(
+        self, name: str, df: DataFrame, partition_by: str | None = None, tag: str | None = None
+    ) -> DataFrame:
+        """Write ``df`` as a new version of ``name``, commit it, and return it read back.
+
+        ``tag`` is kept with the commit, so that a resumed job can tell which of its steps
+        already reached the table.
+        """
         seq = time.time_ns()
         version = f"v{seq:020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.root}/{name}/{version}"
@@ -84,7 +105,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(target)
-        record = self.spark.createDataFrame([(name, version, seq)], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(name, version, seq, tag)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         self._load()[name] = version
+        if tag is not None:
+            self._tags.add((name, tag))
         return self.spark.read.parquet(target)

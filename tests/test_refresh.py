@@ -95,12 +95,12 @@ class StoppingStore(TableStore):
         super().__init__(spark, root, source)
         self.table, self.left = table, nth
 
-    def write(self, name, df, partition_by=None):
-        if name == self.table or name.endswith(self.table):
+    def write(self, name, df, partition_by=None, tag=None):
+        if name == self.table or name.rsplit("/", 1)[-1].startswith(self.table):
             self.left -= 1
             if self.left == 0:
                 raise KeyboardInterrupt(f"stopped at {name}")
-        return super().write(name, df, partition_by)
+        return super().write(name, df, partition_by, tag)
 
 
 @pytest.mark.parametrize("stops", [("encoded-00000",), ("comment_embeddings",), ("comments",),
