@@ -70,3 +70,32 @@ def test_near_duplicate_groups_match_brute_force(spark, block, monkeypatch):
     # Links are verified exactly, so nothing extra can appear; with a fixed seed no pair
     # at or above the threshold is missed either.
     assert got == want
+
+
+@pytest.mark.parametrize("block", [16, 4096])
+def test_ivf_probing_every_list_is_exact(spark, block):
+    rng = np.random.default_rng(11)
+    base = rng.standard_normal((500, 24))
+    base[10] = base[11]  # a tie: the lower key must win
+    base[20] = 0.0  # a zero vector never scores
+    queries = rng.standard_normal((120, 24))
+    ks = [1 + i % 4 for i in range(len(queries))]
+    bdf = spark.createDataFrame(
+        [(i, base[i].tolist()) for i in range(len(base))], "item_id bigint, embedding array<double>"
+    )
+    qdf = spark.createDataFrame(
+        [(1000 + i, queries[i].tolist(), ks[i]) for i in range(len(queries))],
+        "query_id bigint, embedding array<double>, k int",
+    )
+    units = base[np.linalg.norm(base, axis=1) > 0]
+    centroids = units[:6] / np.linalg.norm(units[:6], axis=1, keepdims=True)
+    got = {}
+    for r in neighbors.ivf_search(bdf, qdf, "item_id", "query_id", "k", centroids, nprobe=6, block=block).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.item_id, round(r.similarity, 9)))
+    norms = np.linalg.norm(base, axis=1)
+    for i, q in enumerate(queries):
+        with np.errstate(invalid="ignore", divide="ignore"):
+            sims = base @ q / (norms * np.linalg.norm(q))
+        order = sorted((-s, j) for j, s in enumerate(sims) if np.isfinite(s))[: ks[i]]
+        want = [(rank + 1, j, round(-s, 9)) for rank, (s, j) in enumerate(order)]
+        assert sorted(got[1000 + i]) == want
