@@ -154,11 +154,12 @@ def instructors_by_comments(table, query: DataFrame, k: int = 3) -> DataFrame:
     scored = score_all(vectors.join(comments, "id"), query, key="id", keep=["course_ref"])
     scored = scored.where(F.col("similarity").isNotNull())
     links = table("course_instructors").select("instructor_id", F.col("course_id").alias("course_ref")).distinct()
-    per = (
-        scored.join(links, "course_ref")
-        .groupBy("instructor_id")
-        .agg(F.max(F.struct(F.col("similarity"), (-F.col("id")).alias("neg_id"))).alias("__best"))
+    # The best comment per course first (a partial aggregation, so a course with a large
+    # share of all comments is reduced in every task); only one row per course meets the links.
+    per_course = scored.groupBy("course_ref").agg(
+        F.max(F.struct(F.col("similarity"), (-F.col("id")).alias("neg_id"))).alias("__best")
     )
+    per = per_course.join(links, "course_ref").groupBy("instructor_id").agg(F.max("__best").alias("__best"))
     names = table("instructors").select("id", "name")
     ranked = per.join(names, per["instructor_id"] == names["id"]).select(
         "id", "name", F.col("__best.similarity").alias("score"), (-F.col("__best.neg_id")).alias("comment_id")
