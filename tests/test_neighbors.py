@@ -99,3 +99,18 @@ def test_ivf_probing_every_list_is_exact(spark, block):
         order = sorted((-s, j) for j, s in enumerate(sims) if np.isfinite(s))[: ks[i]]
         want = [(rank + 1, j, round(-s, 9)) for rank, (s, j) in enumerate(order)]
         assert sorted(got[1000 + i]) == want
+
+
+def test_connected_components_long_chain_and_star(spark):
+    from lumenvec.operators.components import connected_components
+
+    chain = [(i, i + 1) for i in range(1000, 1299)]  # 300 vertices in a line, listed out of order
+    chain = chain[::2] + chain[1::2]
+    star = [(5000, 5000 + j) for j in range(1, 200)]  # one vertex linked to many
+    pair = [(9, 7), (7, 9)]  # a repeated link in both directions
+    edges = spark.createDataFrame(chain + star + pair, "src bigint, dst bigint")
+    got = {r.id: r.component for r in connected_components(edges).collect()}
+    want = {v: 1000 for v in range(1000, 1300)}
+    want.update({v: 5000 for v in range(5000, 5200)})
+    want.update({7: 7, 9: 7})
+    assert got == want
