@@ -45,11 +45,14 @@ def probe(table) -> DataFrame:
     """The comment with the lowest key among stored vectors that have a comment row."""
     vectors = table("comment_embeddings").select(F.col("comment_id").alias("id"), "embedding")
     comments = table("comments").select("id", "question_text", "comment_text", "category")
-    return (
-        vectors.join(comments, "id")
-        .orderBy("id")
-        .limit(1)
-        .select("id", "question_text", "comment_text", "category", "embedding")
+    # Find the key with a key-only join, so no vector or text is shuffled; then fetch the
+    # single row from each side by a broadcast of that one key.
+    first = F.broadcast(
+        vectors.select("id").join(comments.select("id"), "id").agg(F.min("id").alias("id"))
+    )
+    row = F.broadcast(comments.join(first, "id"))
+    return vectors.join(first, "id").join(row, "id").select(
+        "id", "question_text", "comment_text", "category", "embedding"
     )
 
 
