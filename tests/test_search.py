@@ -102,3 +102,24 @@ def search_tables(spark, folder):
     from lumenvec.plans.jobs import tables
 
     return tables(spark, folder)
+
+
+def test_nearest_streams_queries_in_blocks(spark, monkeypatch):
+    # Beyond the collect limit queries are streamed and scored in blocks; the result
+    # must not depend on the block size.
+    from lumenvec.operators import search as search_ops
+
+    rng = np.random.default_rng(3)
+    n, dim = 200, 8
+    mat = rng.integers(-2, 3, size=(n, dim)).astype(float)
+    items = {i: mat[i] for i in range(n)}
+    queries = {1000 + j: rng.integers(-2, 3, size=dim).astype(float) for j in range(25)}
+    idf = spark.createDataFrame([(int(k), v.tolist()) for k, v in items.items()], "item_id bigint, embedding array<float>")
+    qdf = spark.createDataFrame([(int(k), v.tolist()) for k, v in queries.items()], "query_id bigint, embedding array<float>")
+    monkeypatch.setattr(search_ops, "MAX_COLLECT_QUERIES", 5)
+    got = {}
+    for r in nearest(idf, qdf, 4, max_block_bytes=8 * dim * 3).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.item_id))
+    assert set(got) == set(queries)
+    for qid, qv in queries.items():
+        assert [i for _, i in sorted(got[qid])] == [w[0] for w in brute_top_k(items, qv, 4)]
