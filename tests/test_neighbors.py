@@ -114,3 +114,22 @@ def test_connected_components_long_chain_and_star(spark):
     want.update({v: 5000 for v in range(5000, 5200)})
     want.update({7: 7, 9: 7})
     assert got == want
+
+
+def test_spanning_links_keep_components_with_one_link_per_member():
+    keys = np.array([10, 20, 30, 40, 50, 60])
+    linked = np.zeros((6, 6), dtype=bool)
+    for i, j in [(0, 2), (1, 3), (2, 3), (4, 5)]:  # 10-30, 20-40, 30-40 and 50-60
+        linked[i, j] = linked[j, i] = True
+    src, dst = neighbors._spanning_links(keys, keys, linked)
+    assert sorted(zip(src.tolist(), dst.tolist())) == [(10, 20), (10, 30), (10, 40), (50, 60)]
+
+    n = 300  # every member a near copy of every other: n - 1 links, not n * n
+    block = np.arange(n) + 1000
+    src, dst = neighbors._spanning_links(block, block, np.ones((n, n), dtype=bool))
+    assert len(src) == n - 1 and set(src.tolist()) == {1000}
+
+    # A chain that zigzags between two blocks: a0 - b0 - a1 - b1 - ... (2n members).
+    chain = np.eye(n, dtype=bool) | np.eye(n, k=-1, dtype=bool)
+    src, dst = neighbors._spanning_links(block, block + n, chain)
+    assert set(src.tolist()) == {1000} and sorted(dst.tolist()) == list(range(1001, 1000 + 2 * n))
