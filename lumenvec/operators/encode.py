@@ -2,8 +2,10 @@
 
 ``embed`` runs the encoder inside ``mapInArrow``: each Python worker loads the model once,
 receives Arrow batches of ``(key, text)`` and feeds the encoder ``batch_size`` texts per call.
-A failing multi-row call is not counted as an attempt; each of its rows then gets up to
-``max_attempts`` single-row calls of its own, with ``retry_delay`` seconds between them.  A
+A failing multi-row call counts as the first attempt of each of its rows; they are then encoded
+one by one, until each has had ``max_attempts`` calls in total.  With ``max_attempts`` 1, every
+text has a call of its own, so that a bad one cannot fail others.  All rows of a batch that still
+fail wait ``retry_delay`` seconds together before their next attempt.  A
 row that still fails comes out with a NULL vector and its error message, so the caller can
 keep it pending.  An encoder that cannot be loaded fails the job.
 """
@@ -37,28 +39,27 @@ def _check(matrix, rows: int, dim: int) -> np.ndarray:
 def encode_with_retry(fn, texts: list[str], dim: int, max_attempts: int, retry_delay: float):
     """Encode ``texts``; returns (vectors or None per row, attempts, errors)."""
     n = len(texts)
-    if n > 1:
+    vectors, attempts, errors = [None] * n, [0] * n, [None] * n
+    if n > 1 and max_attempts > 1:
         try:
-            arr = _check(fn(texts), n, dim)
-            return list(arr), [1] * n, [None] * n
-        except Exception:  # isolate the failing rows below
-            pass
-    vectors, attempts, errors = [], [], []
-    for text in texts:
-        vec, err, tries = None, None, 0
-        while tries < max_attempts:
-            tries += 1
+            return list(_check(fn(texts), n, dim)), [1] * n, errors
+        except Exception as exc:  # isolate the failing rows below
+            attempts, errors = [1] * n, [f"{type(exc).__name__}: {exc}"] * n
+    waiting = list(range(n))
+    for attempt in range(max(attempts, default=0) + 1, max_attempts + 1):
+        failed = []
+        for i in waiting:
+            attempts[i] = attempt
             try:
-                vec = _check(fn([text]), 1, dim)[0]
-                err = None
-                break
+                vectors[i], errors[i] = _check(fn([texts[i]]), 1, dim)[0], None
             except Exception as exc:
-                err = f"{type(exc).__name__}: {exc}"
-                if tries < max_attempts and retry_delay > 0:
-                    time.sleep(retry_delay)
-        vectors.append(vec)
-        attempts.append(tries)
-        errors.append(err)
+                errors[i] = f"{type(exc).__name__}: {exc}"
+                failed.append(i)
+        waiting = failed
+        if not waiting:
+            break
+        if attempt < max_attempts and retry_delay > 0:
+            time.sleep(retry_delay)
     return vectors, attempts, errors
 
 

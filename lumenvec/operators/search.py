@@ -119,7 +119,10 @@ def nearest(
             parts.append(_score_block(items, block, k, key, query_key, q_type, vector, group, tie, extra, dim, exclude_same_key))
             block = []
     if block:
-        parts.append(_score_block(items, block, k, key, query_key, q_type, vector, group, tie, extra, dim or 0, exclude_same_key))
+        if dim is None:  # no query has a vector: all items score NULL, whatever their length
+            sizes = items.select(F.size(vector).alias("n")).where("n > 0").take(1)
+            dim = sizes[0]["n"] if sizes else 1
+        parts.append(_score_block(items, block, k, key, query_key, q_type, vector, group, tie, extra, dim, exclude_same_key))
     out_ddl = ", ".join(
         [f"{query_key} {q_type}", "k int"]
         + [f"{c} string" for c in extra]

@@ -23,7 +23,7 @@ from lumenvec.plans import analytics, presets, refresh, search
 from lumenvec.plans.presets import ENTITIES
 from lumenvec.session import new_run_dir
 from lumenvec.sources.store import TableStore
-from lumenvec.sources.tables import read_table
+from lumenvec.sources.tables import read_table, table_path
 
 
 def tables(spark: SparkSession, tables_dir: str):
@@ -44,8 +44,8 @@ def store_for(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
 
 
 def run_time() -> dt.datetime:
-    """The current time, to the microsecond, as a naive UTC timestamp."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current time, with its zone, so that Spark stores the same instant in any session."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 # -- text --------------------------------------------------------------------------------
@@ -455,7 +455,7 @@ def stream_refresh_comments(spark, tables_dir):
     from lumenvec.streaming.refresh_stream import read_stream, refresh_stream
 
     store = store_for(spark, tables_dir, "stream-refresh")
-    stream = read_stream(spark, tables_dir, "comments", pattern="comments.parquet")
+    stream = read_stream(spark, table_path(tables_dir, "comments"), "comments")
     return refresh_stream(stream, store, default_encoder(spark), f"{store.root}/_checkpoint")
 
 
@@ -464,7 +464,7 @@ def stream_text_search(spark, tables_dir):
     from lumenvec.streaming.refresh_stream import read_stream, search_stream
 
     root = new_run_dir(spark, "stream-search")
-    stream = read_stream(spark, tables_dir, "search_requests", pattern="search_requests.parquet")
+    stream = read_stream(spark, table_path(tables_dir, "search_requests"), "search_requests")
     return search_stream(stream, tables(spark, tables_dir), default_encoder(spark), f"{root}/answers", f"{root}/_checkpoint")
 
 
@@ -473,5 +473,5 @@ def stream_vector_log_merge(spark, tables_dir):
     from lumenvec.streaming.refresh_stream import log_merge_stream, read_stream
 
     store = store_for(spark, tables_dir, "stream-merge")
-    stream = read_stream(spark, tables_dir, "comment_vector_log", pattern="comment_vector_log.parquet")
+    stream = read_stream(spark, table_path(tables_dir, "comment_vector_log"), "comment_vector_log")
     return log_merge_stream(stream, store, f"{store.root}/_checkpoint", f"{store.root}/quarantine")

@@ -166,7 +166,10 @@ def refresh_selected(
     total_processed = sum(r[2] for r in rows)
     rows.append(("total", total_found, total_processed, None))
     if total_processed > 0 and report is not None:
-        report(store)
+        try:
+            report(store)
+        except Exception as exc:  # what was stored stays stored, and its counts are returned
+            rows[-1] = (*rows[-1][:3], f"report: {type(exc).__name__}: {exc}")
     return store.spark.createDataFrame(rows, RESULT_SCHEMA)
 
 

@@ -22,20 +22,18 @@ from lumenvec.sources.store import TableStore
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
-def read_stream(
-    spark: SparkSession, folder: str, name: str, pattern: str | None = None, files_per_trigger: int = 1
-) -> DataFrame:
-    """Stream the Parquet files arriving in ``folder`` with the declared schema of ``name``.
+def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream the Parquet files at ``path`` with the declared schema of ``name``.
 
-    ``pattern`` keeps only file names matching a glob, for folders that hold other tables.
+    ``path`` is a folder in which files arrive, or a single file.
     """
     reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    # A file stream takes a single file only by a pattern; this one matches the path alone.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -23,7 +23,7 @@ def test_hashing_encoder_example():
 
 class FlakyEncoder:
     """Made-up failing encoder: multi-row calls holding a marked text fail; single calls of
-    ``slow`` texts fail twice, of ``bad`` texts always."""
+    ``slow`` texts fail once, of ``bad`` texts always."""
 
     dim = 4
 
@@ -38,19 +38,20 @@ class FlakyEncoder:
                 raise RuntimeError("batch failed")
             if len(texts) == 1:
                 calls[texts[0]] = calls.get(texts[0], 0) + 1
-                if texts[0].startswith("bad") or (texts[0].startswith("slow") and calls[texts[0]] < 3):
+                if texts[0].startswith("bad") or (texts[0].startswith("slow") and calls[texts[0]] < 2):
                     raise RuntimeError("row failed")
             return np.ones((len(texts), 4), dtype=np.float32)
 
         return encode
 
 
-def test_retry_counts_only_single_row_calls():
-    fn = FlakyEncoder().load()
-    vecs, attempts, errors = encode_with_retry(fn, ["ok", "slow", "bad"], 4, 3, 0.0)
+def test_retry_counts_all_calls():
+    vecs, attempts, errors = encode_with_retry(FlakyEncoder().load(), ["ok", "slow", "bad"], 4, 3, 0.0)
     assert [v is not None for v in vecs] == [True, True, False]
-    assert attempts == [1, 3, 3]
+    assert attempts == [2, 3, 3]
     assert errors[0] is None and errors[1] is None and "row failed" in errors[2]
+    vecs, attempts, _ = encode_with_retry(FlakyEncoder().load(), ["ok", "bad"], 4, 1, 0.0)
+    assert [v is not None for v in vecs] == [True, False] and attempts == [1, 1]
     with pytest.raises(ValueError):
         embed_df = None
         embed(embed_df, FlakyEncoder(), max_attempts=0)

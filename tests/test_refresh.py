@@ -20,7 +20,7 @@ T1 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
 
 class FlakyEncoder:
-    """Made-up encoder: multi-row calls with a marked text fail; 'slow' texts fail twice
+    """Made-up encoder: multi-row calls with a marked text fail; 'slow' texts fail once
     as single calls, 'bad' texts always."""
 
     dim = 4
