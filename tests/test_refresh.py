@@ -36,7 +36,7 @@ class FlakyEncoder:
                 raise RuntimeError("batch failed")
             if len(texts) == 1:
                 calls[texts[0]] = calls.get(texts[0], 0) + 1
-                if "bad" in texts[0] or ("slow" in texts[0] and calls[texts[0]] < 3):
+                if "bad" in texts[0] or ("slow" in texts[0] and calls[texts[0]] < 2):
                     raise RuntimeError("row failed")
             return np.full((len(texts), 4), 2.0, dtype=np.float32)
 
