@@ -64,21 +64,19 @@ def test_near_duplicate_groups_match_brute_force(spark, block, monkeypatch):
     )
     got = {
         r.id: (r.group_id, r.group_size)
-        for r in neighbors.near_duplicate_groups(points, "id", 0.98, DIM).collect()
+        for r in neighbors.near_duplicate_groups(points, "id", 0.98).collect()
     }
     want = _brute_groups(U, 0.98)
-    # Links are verified exactly, so nothing extra can appear; with a fixed seed no pair
-    # at or above the threshold is missed either.
     assert got == want
 
 
-@pytest.mark.parametrize("block", [16, 4096])
-def test_ivf_probing_every_list_is_exact(spark, block):
+def _search_data(spark):
     rng = np.random.default_rng(11)
-    base = rng.standard_normal((500, 24))
+    base = rng.standard_normal((500, 24)) + 3 * rng.standard_normal((12, 24))[np.arange(500) % 12]
     base[10] = base[11]  # a tie: the lower key must win
     base[20] = 0.0  # a zero vector never scores
-    queries = rng.standard_normal((120, 24))
+    queries = base[:120] + 0.3 * rng.standard_normal((120, 24))
+    queries[7] = 0.0
     ks = [1 + i % 4 for i in range(len(queries))]
     bdf = spark.createDataFrame(
         [(i, base[i].tolist()) for i in range(len(base))], "item_id bigint, embedding array<double>"
@@ -87,18 +85,54 @@ def test_ivf_probing_every_list_is_exact(spark, block):
         [(1000 + i, queries[i].tolist(), ks[i]) for i in range(len(queries))],
         "query_id bigint, embedding array<double>, k int",
     )
-    units = base[np.linalg.norm(base, axis=1) > 0]
-    centroids = units[:6] / np.linalg.norm(units[:6], axis=1, keepdims=True)
+    return base, queries, ks, bdf, qdf
+
+
+def _brute(base, q, k):
+    with np.errstate(invalid="ignore", divide="ignore"):
+        sims = base @ q / (np.linalg.norm(base, axis=1) * np.linalg.norm(q))
+    order = sorted((not np.isfinite(s), -s if np.isfinite(s) else 0.0, j) for j, s in enumerate(sims))[:k]
+    return [(rank + 1, j, None if blank else round(-s, 9)) for rank, (blank, s, j) in enumerate(order)]
+
+
+def _hits(df):
     got = {}
-    for r in neighbors.ivf_search(bdf, qdf, "item_id", "query_id", "k", centroids, nprobe=6, block=block).collect():
-        got.setdefault(r.query_id, []).append((r.rank, r.item_id, round(r.similarity, 9)))
-    norms = np.linalg.norm(base, axis=1)
+    for r in df.collect():
+        sim = None if r.similarity is None else round(r.similarity, 9)
+        got.setdefault(r.query_id, []).append((r.rank, r.item_id, sim))
+    return {q: sorted(rows) for q, rows in got.items()}
+
+
+@pytest.mark.parametrize("block", [16, 4096])
+def test_probing_every_list_is_exact(spark, block):
+    base, queries, ks, bdf, qdf = _search_data(spark)
+    index = neighbors.build_index(bdf, "item_id", n_lists=6)
+    got = _hits(neighbors.approx_top_k(index, qdf, "query_id", "k", nprobe=6, block=block))
+    assert 1007 not in got
+    for i, q in enumerate(queries):
+        if i != 7:
+            assert got[1000 + i] == _brute(base, q, ks[i])
+
+
+@pytest.mark.parametrize("block", [16, 4096])
+def test_exact_top_k_equals_brute_force(spark, block):
+    base, queries, _, bdf, qdf = _search_data(spark)
+    got = _hits(neighbors.exact_top_k(bdf, qdf, 5, "item_id", "query_id", block=block))
     for i, q in enumerate(queries):
-        with np.errstate(invalid="ignore", divide="ignore"):
-            sims = base @ q / (norms * np.linalg.norm(q))
-        order = sorted((-s, j) for j, s in enumerate(sims) if np.isfinite(s))[: ks[i]]
-        want = [(rank + 1, j, round(-s, 9)) for rank, (s, j) in enumerate(order)]
-        assert sorted(got[1000 + i]) == want
+        assert got[1000 + i] == _brute(base, q, 5)
+
+
+def test_exact_top_k_of_few_items_ends_with_unscored_pairs(spark):
+    rows = [(1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 1.0]), (4, None)]
+    items = spark.createDataFrame(rows, "item_id bigint, embedding array<double>")
+    queries = items.withColumnRenamed("item_id", "query_id")
+    got = _hits(neighbors.exact_top_k(items, queries, 2, "item_id", "query_id", exclude_same_key=True))
+    half = round(0.5**0.5, 9)
+    assert got == {
+        1: [(1, 2, None), (2, 3, None)], 2: [(1, 3, half), (2, 1, None)],
+        3: [(1, 2, half), (2, 1, None)], 4: [(1, 1, None), (2, 2, None)],
+    }
+    assert neighbors.exact_top_k(items.limit(0), queries, 2, "item_id", "query_id").count() == 0
 
 
 def test_connected_components_long_chain_and_star(spark):
