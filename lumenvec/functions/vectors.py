@@ -78,11 +78,6 @@ def usable(v: Column | str, dim: int = DEFAULT_DIM) -> Column:
     return storable(v, dim) & F.coalesce(any_nonzero(v), F.lit(False))
 
 
-def scorable(v: Column | str) -> Column:
-    """A vector that has a direction, whatever its length: finite and not all zeros."""
-    return F.coalesce(all_finite(v) & any_nonzero(v), F.lit(False))
-
-
 def problem(v: Column | str, dim: int = DEFAULT_DIM) -> Column:
     """The first problem of a stored vector, or NULL when it has none."""
     v = _c(v)

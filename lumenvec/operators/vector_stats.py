@@ -1,40 +1,24 @@
-"""Aggregates over vectors: element-wise means per group and unit-length exports.
+"""Element-wise means of vectors per group.
 
-A mean is an exact sum divided by a count.  Vectors are exploded to (group, position,
-value) and summed with a partial (map-side) aggregation, so each map task sends at most one
-row per group and position, and a group holding a large share of all rows (one very large
-course) is reduced inside every task instead of being gathered into one.
+``Summarizer`` adds up whole vectors as a partial aggregation: each map task sends one row per
+group, so a group holding a large share of all rows (one very large course) is reduced inside
+every task instead of being gathered into one.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenvec.functions.vectors import cosine, unit
-
 
 def mean_vectors(df: DataFrame, group: str, vector: str = "embedding") -> DataFrame:
     """``group, n, mean`` with ``mean`` the element-wise mean in double.
 
     All vectors of a group must have the same length.
     """
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    parts = df.select(group, F.posexplode(vector).alias("__pos", "__x"))
-    sums = parts.groupBy(group, "__pos").agg(F.sum(F.col("__x").cast("double")).alias("__s"))
-    vectors = sums.groupBy(group).agg(F.array_sort(F.collect_list(F.struct("__pos", "__s"))).alias("__v"))
-    return counts.join(vectors, group).select(
-        group, "n", F.transform("__v", lambda e: e["__s"] / F.col("n")).alias("mean")
-    )
-
-
-def with_unit(df: DataFrame, vector: str = "embedding", out: str = "unit") -> DataFrame:
-    return df.withColumn(out, unit(vector))
-
-
-def alignment(item_vectors: DataFrame, key: str, means: DataFrame, group: str) -> DataFrame:
-    """Cosine between each item's vector and its group's mean vector."""
-    joined = item_vectors.join(means, item_vectors[key] == means[group])
-    return joined.select(
-        F.col(key), F.col("n").alias("comments_used"), cosine(F.col("embedding"), F.col("mean")).alias("similarity")
+    summary = Summarizer.metrics("mean", "count").summary(array_to_vector(F.col(vector).cast("array<double>")))
+    return df.groupBy(group).agg(summary.alias("__s")).select(
+        group, F.col("__s.count").cast("bigint").alias("n"), vector_to_array(F.col("__s.mean"), "float64").alias("mean")
     )
