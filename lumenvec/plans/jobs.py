@@ -1,9 +1,13 @@
 """Ready-to-run jobs: each takes a session and the folder holding the tables.
 
 Every job reads ``<tables_dir>/<name>.parquet`` with the declared schemas and returns a
-``DataFrame``.  Jobs that change tables write them to a fresh :class:`TableStore` under the
-session's shared folder (``spark.checkpoint.dir``) and never touch the input folder; their
-result is the table they wrote, read back.
+``DataFrame``.  Jobs that change tables write them to a :class:`TableStore` and never touch the
+input folder; their result is the table they wrote, read back.
+
+Refresh and stream jobs take ``store_root``, the folder of a lasting store: vectors and flags stay
+there, so the next run does only new work, and a stopped run resumes.  Without it, they start a
+fresh store under the session's shared folder (``spark.checkpoint.dir``).  They also take the
+``encoder`` (see :func:`default_encoder`) and the run time ``run_at``.
 """
 
 from __future__ import annotations
@@ -17,11 +21,12 @@ from lumenvec.functions.text import list_or_none
 from lumenvec.operators import quality, rollup, vector_log
 from lumenvec.operators.encode import embed
 from lumenvec.operators.encoders import TokenHashEncoder, default_encoder
-from lumenvec.operators.flags import ensure_flag, mark_all, mark_processed
+from lumenvec.operators.flags import mark_processed
 from lumenvec.operators.upsert import upsert
-from lumenvec.plans import analytics, presets, refresh, search
+from lumenvec.plans import analytics, hybrid, presets, refresh, search, sync
 from lumenvec.plans.presets import ENTITIES
 from lumenvec.session import new_run_dir
+from lumenvec.sources.ranges import RangeTable
 from lumenvec.sources.store import TableStore
 from lumenvec.sources.tables import read_table, table_path
 
@@ -38,9 +43,9 @@ def tables(spark: SparkSession, tables_dir: str):
     return table
 
 
-def store_for(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
-    """A fresh store whose tables start as the folder's tables."""
-    return TableStore(spark, new_run_dir(spark, purpose), source=tables(spark, tables_dir))
+def store_for(spark: SparkSession, tables_dir: str, purpose: str, root: str | None = None) -> TableStore:
+    """The store at ``root``, or a fresh one; its tables start as the folder's tables."""
+    return TableStore(spark, root or new_run_dir(spark, purpose), source=tables(spark, tables_dir))
 
 
 def run_time() -> dt.datetime:
@@ -253,13 +258,6 @@ def mark_processed_from_log(spark, tables_dir, run_at: dt.datetime | None = None
     return marked.select("id", "embedding_needed")
 
 
-def ensure_flag_job(spark, tables_dir):
-    """Store comments with the queue flag, added as true if the table lacks it."""
-    t = tables(spark, tables_dir)
-    store = TableStore(spark, new_run_dir(spark, "ensure-flag"), source=t)
-    return store.write("comments", ensure_flag(t("comments")))
-
-
 def mark_all_job(spark, tables_dir):
     """Flag every row of the four entity tables; returns entity, id and the new flag."""
     store = store_for(spark, tables_dir, "mark-all")
@@ -275,32 +273,36 @@ def mark_all_job(spark, tables_dir):
 
 
 # -- refresh -----------------------------------------------------------------------------
-def _refresh_one(spark, tables_dir, entity: str, **options):
-    store = store_for(spark, tables_dir, f"refresh-{entity}")
-    spec = presets.BY_NAME[entity]
-    refresh.add_missing_flags(store, [spec])
-    refresh.refresh_entity(store, spec, default_encoder(spark), run_time(), **options)
-    return store.read(spec.vector_table)
-
-
-def refresh_comments(spark, tables_dir):
+def _refresh_one(spark, tables_dir, entity: str, store_root=None, encoder=None, run_at=None, **options):
+    store = store_for(spark, tables_dir, f"refresh-{entity}", store_root)
+    only = [entity]
+    at = run_at or run_time()
+    result = refresh.refresh_selected(store, encoder or default_encoder(spark), at, only=only, **options)
+    store.write("refresh_report", result.withColumn("run_time", F.lit(at).cast("timestamp")))
+    failed = result.where(F.col("error").isNotNull()).collect()
+    if failed:
+        raise RuntimeError(failed[0]["error"])
+    return store.read(presets.BY_NAME[entity].vector_table)
+
+
+def refresh_comments(spark, tables_dir, **options):
     """Embed pending comments, upsert their vectors and clear their flags."""
-    return _refresh_one(spark, tables_dir, "comments")
+    return _refresh_one(spark, tables_dir, "comments", **options)
 
 
-def refresh_ratings(spark, tables_dir):
+def refresh_ratings(spark, tables_dir, **options):
     """Embed pending ratings, upsert their vectors and clear their flags."""
-    return _refresh_one(spark, tables_dir, "ratings")
+    return _refresh_one(spark, tables_dir, "ratings", **options)
 
 
-def refresh_instructors(spark, tables_dir):
+def refresh_instructors(spark, tables_dir, **options):
     """Embed pending instructors with their course lists, upsert, clear flags."""
-    return _refresh_one(spark, tables_dir, "instructors")
+    return _refresh_one(spark, tables_dir, "instructors", **options)
 
 
-def refresh_courses(spark, tables_dir):
+def refresh_courses(spark, tables_dir, **options):
     """Embed pending course sections with their instructors, upsert, clear flags."""
-    return _refresh_one(spark, tables_dir, "courses")
+    return _refresh_one(spark, tables_dir, "courses", **options)
 
 
 def _report_runner(encoder):
@@ -310,23 +312,50 @@ def _report_runner(encoder):
     return run
 
 
-def refresh_selected(spark, tables_dir, only=None):
+def refresh_selected(spark, tables_dir, only=None, store_root=None, encoder=None, run_at=None, **options):
     """Refresh the chosen entities (all if none) and report found and stored rows."""
-    store = store_for(spark, tables_dir, "refresh-selected")
-    encoder = default_encoder(spark)
-    return refresh.refresh_selected(store, encoder, run_time(), only=only, report=_report_runner(encoder))
+    store = store_for(spark, tables_dir, "refresh-selected", store_root)
+    encoder = encoder or default_encoder(spark)
+    return refresh.refresh_selected(
+        store, encoder, run_at or run_time(), only=only, report=_report_runner(encoder), **options
+    )
 
 
-def rebuild_all(spark, tables_dir, only=None):
+def rebuild_all(spark, tables_dir, only=None, store_root=None, encoder=None, run_at=None, **options):
     """Flag everything, then refresh the chosen entities; no vector is deleted."""
-    store = store_for(spark, tables_dir, "rebuild")
-    encoder = default_encoder(spark)
-    return refresh.rebuild(store, encoder, run_time(), only=only, report=_report_runner(encoder))
+    store = store_for(spark, tables_dir, "rebuild", store_root)
+    encoder = encoder or default_encoder(spark)
+    return refresh.rebuild(
+        store, encoder, run_at or run_time(), only=only, report=_report_runner(encoder), **options
+    )
+
+
+def resume_refresh(spark, tables_dir, store_root: str, run_at: dt.datetime, **options):
+    """Finish the comment refresh that stopped in the store at ``store_root`` with this run time."""
+    return refresh_comments(spark, tables_dir, store_root=store_root, run_at=run_at, **options)
+
 
+def cascade_reflag(spark, tables_dir, store_root=None):
+    """Flag instructors and courses again whose text changed since the last refresh."""
+    return sync.cascade_reflag(store_for(spark, tables_dir, "reflag", store_root))
 
-def resume_refresh(spark, tables_dir):
-    """A comment refresh that resumes where a stopped run with the same run time ended."""
-    return _refresh_one(spark, tables_dir, "comments")
+
+def sync_vector_store(spark, tables_dir, store_root=None, encoder=None, run_at=None, **options):
+    """Renew missing, unusable and outdated vectors and delete those of deleted rows."""
+    store = store_for(spark, tables_dir, "sync", store_root)
+    return sync.sync(store, encoder or default_encoder(spark), run_at or run_time(), **options)
+
+
+def vector_table_compaction(spark, tables_dir, store_root=None):
+    """Merge appended comment vectors into the stored ones, rewriting only the key ranges they touch."""
+    store = store_for(spark, tables_dir, "compaction", store_root)
+    ranges = RangeTable(store, "comment_embeddings", "comment_id")
+    if not store.committed(ranges.layers):
+        ranges.create(store.read("comment_embeddings"))
+    layer = ranges.merge(store.read("comment_vector_changes"), order="change_id")
+    return ranges.read().select(
+        "comment_id", "embedding", "created_at", "range_start", (F.col("layer") == F.lit(layer or "")).alias("rewritten")
+    )
 
 
 # -- search ------------------------------------------------------------------------------
@@ -385,6 +414,12 @@ def batch_text_search(spark, tables_dir):
     return search.batch_search(t, t("search_requests"), default_encoder(spark))
 
 
+def hybrid_text_search(spark, tables_dir, encoder=None):
+    """Answer every stored search request by words and by meaning together."""
+    t = tables(spark, tables_dir)
+    return hybrid.hybrid_search(t, t("search_requests"), encoder or default_encoder(spark))
+
+
 def search_report(spark, tables_dir):
     """Counts of the four vector tables and three sample searches, formatted for reading."""
     return search.report(tables(spark, tables_dir), default_encoder(spark))
@@ -428,6 +463,11 @@ def impute_comment_category(spark, tables_dir):
     return analytics.impute_comment_category(tables(spark, tables_dir))
 
 
+def explain_ratings(spark, tables_dir):
+    """Each embedded course score with the three most similar comments about the same course."""
+    return analytics.explain_ratings(tables(spark, tables_dir))
+
+
 def approx_distinct_texts(spark, tables_dir):
     """Estimated distinct comment texts per course."""
     return analytics.approx_distinct_texts(tables(spark, tables_dir))
@@ -439,39 +479,41 @@ def similarity_quantiles(spark, tables_dir):
 
 
 def approx_nearest_stored(spark, tables_dir):
-    """A close stored vector for every newly logged comment vector, by IVF search."""
+    """A close stored vector for every newly logged comment vector, from its nearest lists."""
     return analytics.approx_nearest_stored(tables(spark, tables_dir))
 
 
 def approx_batch_search(spark, tables_dir):
-    """Every stored search request answered by IVF search."""
+    """Every stored search request answered from the nearest lists of vectors."""
     t = tables(spark, tables_dir)
     return analytics.approx_batch_search(t, t("search_requests"), default_encoder(spark))
 
 
 # -- streams -----------------------------------------------------------------------------
-def stream_refresh_comments(spark, tables_dir):
+def stream_refresh_comments(spark, tables_dir, store_root=None, encoder=None, **options):
     """Embed comments as they arrive on a stream; returns the final comment_embeddings."""
     from lumenvec.streaming.refresh_stream import read_stream, refresh_stream
 
-    store = store_for(spark, tables_dir, "stream-refresh")
+    store = store_for(spark, tables_dir, "stream-refresh", store_root)
     stream = read_stream(spark, table_path(tables_dir, "comments"), "comments")
-    return refresh_stream(stream, store, default_encoder(spark), f"{store.root}/_checkpoint")
+    return refresh_stream(stream, store, encoder or default_encoder(spark), f"{store.root}/_checkpoint", **options)
 
 
-def stream_text_search(spark, tables_dir):
+def stream_text_search(spark, tables_dir, store_root=None, encoder=None):
     """Answer search requests as they arrive on a stream, each exactly once."""
     from lumenvec.streaming.refresh_stream import read_stream, search_stream
 
-    root = new_run_dir(spark, "stream-search")
+    root = store_root or new_run_dir(spark, "stream-search")
     stream = read_stream(spark, table_path(tables_dir, "search_requests"), "search_requests")
-    return search_stream(stream, tables(spark, tables_dir), default_encoder(spark), f"{root}/answers", f"{root}/_checkpoint")
+    return search_stream(
+        stream, tables(spark, tables_dir), encoder or default_encoder(spark), f"{root}/answers", f"{root}/_checkpoint"
+    )
 
 
-def stream_vector_log_merge(spark, tables_dir):
+def stream_vector_log_merge(spark, tables_dir, store_root=None):
     """Merge the encoder workers' log into comment_embeddings as it arrives."""
     from lumenvec.streaming.refresh_stream import log_merge_stream, read_stream
 
-    store = store_for(spark, tables_dir, "stream-merge")
+    store = store_for(spark, tables_dir, "stream-merge", store_root)
     stream = read_stream(spark, table_path(tables_dir, "comment_vector_log"), "comment_vector_log")
     return log_merge_stream(stream, store, f"{store.root}/_checkpoint", f"{store.root}/quarantine")

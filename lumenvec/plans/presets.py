@@ -41,14 +41,16 @@ class EntitySpec:
     key: str = "id"
     flag: str = FLAG
 
-    def texts(self, table: Callable[[str], DataFrame], rows: DataFrame | None = None) -> DataFrame:
-        """``id, text`` of the pending rows (or of ``rows`` when given)."""
+    def texts(
+        self, table: Callable[[str], DataFrame], rows: DataFrame | None = None, keep: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """``id, text`` and the columns ``keep`` of the pending rows (or of ``rows`` when given)."""
         base = pending(table(self.name), self.flag) if rows is None else rows
         overrides = {}
         if self.rollup is not None:
             base = self.rollup(base, table)
             overrides[self.list_column] = list_or_none(self.list_column)
-        return base.select(F.col(self.key).alias("id"), render(self.template, overrides).alias("text"))
+        return base.select(F.col(self.key).alias("id"), render(self.template, overrides).alias("text"), *keep)
 
 
 def _instructor_rollup(rows: DataFrame, table) -> DataFrame:

@@ -92,6 +92,16 @@ SEARCH_REQUESTS = T.StructType(
     ]
 )
 
+#: Vectors appended by refreshes and not merged yet; the highest ``change_id`` of a key wins.
+COMMENT_VECTOR_CHANGES = T.StructType(
+    [T.StructField("change_id", T.LongType())] + embedding_schema("comment_id").fields
+)
+
+
+def _without_flag(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != FLAG])
+
+
 #: Every table the library reads, by name.
 TABLES: dict[str, T.StructType] = {
     "comments": COMMENTS,
@@ -104,6 +114,10 @@ TABLES: dict[str, T.StructType] = {
     "instructor_embeddings": embedding_schema("instructor_id"),
     "course_embeddings": embedding_schema("course_id"),
     "comment_vector_log": COMMENT_VECTOR_LOG,
+    "comment_vector_changes": COMMENT_VECTOR_CHANGES,
+    "instructors_before": _without_flag(INSTRUCTORS),
+    "courses_before": _without_flag(COURSES),
+    "course_instructors_before": COURSE_INSTRUCTORS,
     "search_requests": SEARCH_REQUESTS,
 }
 
