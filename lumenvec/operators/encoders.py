@@ -10,13 +10,14 @@ worker, never pickled.
   not semantic quality.
 * :class:`SentenceModelEncoder` runs an ONNX export of a sentence-transformer model
   (mean pooling over the last hidden state, then L2 normalising) with ``onnxruntime`` and
-  the ``tokenizers`` fast tokenizer.
+  the ``tokenizers`` fast tokenizer.  Longer texts are read in windows of the model's length.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import warnings
 from functools import lru_cache
 
 import numpy as np
@@ -77,6 +78,31 @@ class TokenHashEncoder:
         return loaded(self)(texts)
 
 
+def mean_of_tokens(encodings, run, windows_per_call: int = 32) -> np.ndarray:
+    """One unit vector per text: the mean over the tokens of all its windows.
+
+    ``encodings`` are tokenized texts, whose further windows are in ``overflowing``;
+    ``run(ids, mask)`` returns the model's vector of every token of some windows.
+    """
+    windows = [(i, w) for i, e in enumerate(encodings) for w in [e, *e.overflowing]]
+    sums, counts = None, np.zeros(len(encodings))
+    for start in range(0, len(windows), windows_per_call):
+        part = windows[start : start + windows_per_call]
+        ids = np.zeros((len(part), max(len(w.ids) for _, w in part)), dtype=np.int64)
+        mask = np.zeros_like(ids)
+        for row, (_, w) in enumerate(part):
+            ids[row, : len(w.ids)] = w.ids
+            mask[row, : len(w.ids)] = w.attention_mask
+        hidden = np.asarray(run(ids, mask), dtype=np.float64)
+        if sums is None:
+            sums = np.zeros((len(encodings), hidden.shape[2]))
+        texts = [i for i, _ in part]
+        np.add.at(sums, texts, (hidden * mask[:, :, None]).sum(axis=1))
+        np.add.at(counts, texts, mask.sum(axis=1))
+    means = sums / np.maximum(counts, 1.0)[:, None]
+    return (means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+
+
 class SentenceModelEncoder:
     """A sentence-transformer model exported to ONNX, read from ``model_dir``.
 
@@ -99,7 +125,7 @@ class SentenceModelEncoder:
 
         tokenizer = Tokenizer.from_file(os.path.join(self.model_dir, "tokenizer.json"))
         tokenizer.enable_truncation(self.max_tokens)
-        tokenizer.enable_padding()
+        tokenizer.no_padding()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = self.threads
         session = onnxruntime.InferenceSession(
@@ -107,18 +133,14 @@ class SentenceModelEncoder:
         )
         inputs = {i.name for i in session.get_inputs()}
 
-        def encode(texts: list[str]) -> np.ndarray:
-            batch = tokenizer.encode_batch([t or "" for t in texts])
-            ids = np.array([e.ids for e in batch], dtype=np.int64)
-            mask = np.array([e.attention_mask for e in batch], dtype=np.int64)
+        def run(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
             feed = {"input_ids": ids, "attention_mask": mask}
             if "token_type_ids" in inputs:
                 feed["token_type_ids"] = np.zeros_like(ids)
-            hidden = session.run(None, feed)[0]
-            weights = mask[:, :, None].astype(np.float32)
-            pooled = (hidden * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
-            norms = np.linalg.norm(pooled, axis=1, keepdims=True)
-            return (pooled / np.maximum(norms, 1e-12)).astype(np.float32)
+            return session.run(None, feed)[0]
+
+        def encode(texts: list[str]) -> np.ndarray:
+            return mean_of_tokens(tokenizer.encode_batch([t or "" for t in texts]), run)
 
         return encode
 
@@ -127,10 +149,15 @@ class SentenceModelEncoder:
 
 
 def default_encoder(spark, dim: int = 384):
-    """The sentence model named by ``spark.lumenvec.encoderModel``, else the hashing encoder."""
+    """The sentence model named by ``spark.lumenvec.encoderModel``, else the hashing encoder.
+
+    The second case warns: hashing vectors only match words, and must not be stored beside a
+    model's vectors.
+    """
     from lumenvec.session import ENCODER_MODEL_CONF, _conf
 
     model_dir = _conf(spark, ENCODER_MODEL_CONF)
     if model_dir:
         return SentenceModelEncoder(model_dir, dim=dim)
+    warnings.warn(f"{ENCODER_MODEL_CONF} is not set: texts are encoded by token hashing", stacklevel=2)
     return TokenHashEncoder(dim)

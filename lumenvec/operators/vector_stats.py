@@ -1,14 +1,13 @@
 """Element-wise means of vectors per group.
 
-``Summarizer`` adds up whole vectors as a partial aggregation: each map task sends one row per
-group, so a group holding a large share of all rows (one very large course) is reduced inside
+A mean is an exact sum divided by a count.  Vectors are exploded to (group, position, value) and
+summed with a partial (map-side) aggregation, so each map task sends at most one row per group and
+position, and a group holding a large share of all rows (one very large course) is reduced inside
 every task instead of being gathered into one.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +15,12 @@ from pyspark.sql import functions as F
 def mean_vectors(df: DataFrame, group: str, vector: str = "embedding") -> DataFrame:
     """``group, n, mean`` with ``mean`` the element-wise mean in double.
 
-    All vectors of a group must have the same length.
+    All vectors of a group must have the same length, at least 1.
     """
-    summary = Summarizer.metrics("mean", "count").summary(array_to_vector(F.col(vector).cast("array<double>")))
-    return df.groupBy(group).agg(summary.alias("__s")).select(
-        group, F.col("__s.count").cast("bigint").alias("n"), vector_to_array(F.col("__s.mean"), "float64").alias("mean")
+    sums = df.select(group, F.posexplode(vector).alias("__pos", "__x")).groupBy(group, "__pos").agg(
+        F.sum(F.col("__x").cast("double")).alias("__s"), F.count(F.lit(1)).alias("__n")
     )
+    return sums.groupBy(group).agg(
+        F.max("__n").cast("bigint").alias("n"),
+        F.array_sort(F.collect_list(F.struct("__pos", (F.col("__s") / F.col("__n")).alias("__m")))).alias("__v"),
+    ).select(group, "n", F.col("__v.__m").alias("mean"))

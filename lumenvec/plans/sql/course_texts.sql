@@ -12,6 +12,6 @@ SELECT c.id,
        || '. Term: ' || coalesce(c.semester, 'None') || ' ' || coalesce(CAST(c.year AS VARCHAR), 'None')
        || '. Enrollment: ' || coalesce(CAST(c.enrollment AS VARCHAR), 'None') || ' students, '
        || coalesce(CAST(c.responses AS VARCHAR), 'None') || ' responses. Instructors: '
-       || coalesce(nullif(a.instructors, ''), 'None') AS text
+       || coalesce(a.instructors, 'None') AS text
 FROM courses c LEFT JOIN agg a ON a.cid = c.id
 WHERE c.embedding_needed IS NULL OR c.embedding_needed

@@ -16,14 +16,14 @@ texts AS (
            || '. Score: ' || coalesce(CAST(course_mean AS VARCHAR), 'None') || '/5.0'
     FROM ratings WHERE embedding_needed IS NULL OR embedding_needed
     UNION ALL
-    SELECT 'instructors', 'Instructor: ' || coalesce(i.name, 'None') || '. Teaches courses: ' || coalesce(nullif(a.courses, ''), 'None')
+    SELECT 'instructors', 'Instructor: ' || coalesce(i.name, 'None') || '. Teaches courses: ' || coalesce(a.courses, 'None')
     FROM instructors i LEFT JOIN iagg a ON a.instructor_id = i.id WHERE i.embedding_needed IS NULL OR i.embedding_needed
     UNION ALL
     SELECT 'courses', 'Course code: ' || coalesce(c.course_id, 'None') || ' Course name: ' || coalesce(c.course_name, 'None')
        || '. Subject: ' || coalesce(c.subject, 'None') || '. Section: ' || coalesce(c.catalog_section, 'None')
        || '. Term: ' || coalesce(c.semester, 'None') || ' ' || coalesce(CAST(c.year AS VARCHAR), 'None')
        || '. Enrollment: ' || coalesce(CAST(c.enrollment AS VARCHAR), 'None') || ' students, '
-       || coalesce(CAST(c.responses AS VARCHAR), 'None') || ' responses. Instructors: ' || coalesce(nullif(a.instructors, ''), 'None')
+       || coalesce(CAST(c.responses AS VARCHAR), 'None') || ' responses. Instructors: ' || coalesce(a.instructors, 'None')
     FROM courses c LEFT JOIN cagg a ON a.cid = c.id WHERE c.embedding_needed IS NULL OR c.embedding_needed
 ), per_text AS (SELECT entity, text, count(*) AS n FROM texts GROUP BY entity, text),
 per_entity AS (

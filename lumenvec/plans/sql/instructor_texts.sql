@@ -8,6 +8,6 @@ WITH labels AS (
     FROM labels WHERE label IS NOT NULL GROUP BY instructor_id
 )
 SELECT i.id,
-       'Instructor: ' || coalesce(i.name, 'None') || '. Teaches courses: ' || coalesce(nullif(a.courses, ''), 'None') AS text
+       'Instructor: ' || coalesce(i.name, 'None') || '. Teaches courses: ' || coalesce(a.courses, 'None') AS text
 FROM instructors i LEFT JOIN agg a ON a.instructor_id = i.id
 WHERE i.embedding_needed IS NULL OR i.embedding_needed

@@ -73,3 +73,21 @@ def test_embed_texts_are_deterministic(spark):
     texts = spark.createDataFrame([(1, "Introduction to Computer Science"), (2, "")], "id bigint, text string")
     got = {r.id: r.embedding for r in embed(texts, TokenHashEncoder(8), partitions=2).collect()}
     assert got[1] == [0, -1, 0, 0, 0, 0, -1, 0] and got[2] == [0.0] * 8
+
+
+def test_long_texts_are_encoded_in_windows():
+    from types import SimpleNamespace
+
+    from lumenvec.operators.encoders import mean_of_tokens
+
+    def window(ids, more=()):
+        return SimpleNamespace(ids=ids, attention_mask=[1] * len(ids), overflowing=list(more))
+
+    table = np.random.default_rng(3).standard_normal((10, 4))  # a stand-in model: one vector per token id
+    texts = [window([1, 2, 3], [window([4, 5, 6]), window([7])]), window([8]), window([])]
+    for per_call in (1, 2, 32):
+        got = mean_of_tokens(texts, lambda ids, mask: table[ids], per_call)
+        for row, ids in enumerate([[1, 2, 3, 4, 5, 6, 7], [8]]):
+            mean = table[ids].mean(axis=0)
+            assert np.allclose(got[row], mean / np.linalg.norm(mean), atol=1e-6)
+        assert not got[2].any()

@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -14,13 +15,14 @@ from lumenvec.plans import jobs
 SQL_DIR = os.path.join(os.path.dirname(jobs.__file__), "sql")
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 TABLES = ["comments", "ratings", "instructors", "courses", "course_instructors", "comment_embeddings",
-          "rating_embeddings", "instructor_embeddings", "course_embeddings", "comment_vector_log", "search_requests"]
+          "rating_embeddings", "instructor_embeddings", "course_embeddings", "comment_vector_log", "search_requests",
+          "comment_vector_changes", "instructors_before", "courses_before", "course_instructors_before"]
 
 
 def _canon(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, (float, np.floating)):
+    if isinstance(v, (float, np.floating, Decimal)):
         return None if math.isnan(v) else float(f"{float(v):.9g}")
     if isinstance(v, np.integer):
         return int(v)
