@@ -8,10 +8,11 @@ weighted Jaccard similarity, and a document costs about as many darts as it has
 signature has coordinates, not their product.
 
 Documents that share a band of coordinates are compared exactly, each with the busiest member
-of the band first.  Only members that this leaves in another group than most of the band are
-compared with the rest, so a group of n copies costs about n comparisons, and yet no candidate
-link between two groups is lost.  Groups are the connected sets of documents whose similarity
-is at least the threshold.
+of the band first, its hub, so a group of n copies costs about n comparisons.  Members that this
+leaves in another group than the hub are compared with the rest where it can matter: sets are
+described by what sets them apart from the hub, and two sets can only be similar enough if these
+differences overlap (see ``_across``).  No candidate link between two groups is lost.  Groups are
+the connected sets of documents whose similarity is at least the threshold.
 """
 
 from __future__ import annotations
@@ -138,6 +139,44 @@ def _with_group(shared: DataFrame, links: DataFrame) -> DataFrame:
     return named.join(largest.where("groups > 1").drop("groups"), "band")
 
 
+def _across(spokes: DataFrame, sets: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of one hub and different groups that may still reach the threshold.
+
+    ``spokes`` pairs texts (``a``) with hubs (``b``).  A text's difference D is what only one of
+    it and its hub has.  Two sets X and Y reach the threshold t if the differences have at most
+    c * (|X| + |Y|) elements that are not common, with c = (1 - t) / (1 + t).  X is in another
+    group than the hub, so |D(X)| is above c * (|X| + |hub|), and D(X) and D(Y) must have over
+    (|D(Y)| + c * (|hub| - |Y|)) / 2 elements in common.  If D(X) is the larger one, at most
+    |Y| * (1 - t) / 2t elements of D(Y) are missing in D(X).  So few elements of D(Y) suffice to
+    find X: those that the hub lacks come first, since edits rarely agree.
+    """
+    c = (1 - threshold) / (1 + threshold)
+    groups = connected_components(links, "a", "b")
+    of = lambda side: groups.select(F.col("id").alias(side), F.col("component").alias(f"grp_{side}"))
+    named = spokes.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    named = named.select("a", "b", F.coalesce("grp_a", "a").alias("grp"), (F.coalesce("grp_a", "a") != F.coalesce("grp_b", "b")).alias("stray"))
+    named = stored(named)
+    named = named.join(named.where("stray").select("b").distinct(), "b")
+    shingles_of = lambda side: sets.select(F.col("text_key").alias(side), F.col("shingles").alias(f"of_{side}"))
+    both = named.join(shingles_of("a"), "a").join(shingles_of("b"), "b")
+    apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    both = both.select("a", F.col("b").alias("hub"), "grp", "stray", apart.alias("apart"), F.size("of_a").alias("n"), F.size("of_b").alias("n_hub"))
+    half = F.size("apart") - F.floor((F.size("apart") + c * (F.col("n_hub") - F.col("n"))) / 2)
+    few = F.floor(F.col("n") * ((1 - threshold) / (2 * threshold)) + 1e-9) + 1
+    both = stored(both.withColumn("probes", F.when(F.col("stray"), F.least(half, few)).otherwise(half).cast("int")))
+
+    found = both.where("stray").select("hub", "a", F.col("grp").alias("of"), F.col("n").alias("n_a"), F.size("apart").alias("d_a"), F.explode("apart").alias("element"))
+    probes = F.explode(F.slice("apart", F.lit(1), F.col("probes"))).alias("element")
+    seeking = both.select("hub", F.col("a").alias("b"), "grp", "stray", "n", F.size("apart").alias("d"), probes)
+    may_link = (
+        (F.col("grp") != F.col("of"))
+        & (~F.col("stray") | (F.col("d_a") >= F.col("d")))
+        & (F.abs(F.col("d_a") - F.col("d")) <= c * (F.col("n_a") + F.col("n")) + 1e-9)
+    )
+    same = (found["hub"] == seeking["hub"]) & (found["element"] == seeking["element"])
+    return found.join(seeking, same & may_link).select("a", "b").distinct()
+
+
 def _text_key(key: str, text: str) -> Column:
     """A digest of the text; a row without text has one of its own, made of its key."""
     none = F.concat(F.lit(b"\0"), F.unhex(F.md5(F.coalesce(F.col(key).cast("string"), F.lit("")))))
@@ -161,19 +200,15 @@ def _grouped(docs: DataFrame, key: str, text: str, threshold: float, by_count: b
     sets = stored(map_texts(chosen, [F.col("text_key")], F.col("text"), _sets, "shingles array<int>").dropDuplicates(["text_key"]))
 
     leaders = shared.groupBy("band").agg(F.max(F.struct("busy", "text_key"))["text_key"].alias("b"))
-    pairs = shared.join(leaders, "band").where("text_key != b").select(F.col("text_key").alias("a"), "b").distinct()
-    links = stored(_checked(pairs, sets, threshold))
+    spokes = stored(shared.join(leaders, "band").where("text_key != b").select(F.col("text_key").alias("a"), "b").distinct())
+    links = stored(_checked(spokes, sets, threshold))
 
     split = stored(_with_group(shared, links))
     heads = split.where("grp != main").groupBy("band").agg(F.max(F.struct("busy", "text_key", "grp")).alias("head"))
     pairs = split.join(heads, "band").where("grp != head.grp").select(F.col("text_key").alias("a"), F.col("head.text_key").alias("b")).distinct()
     links = stored(links.unionByName(_checked(pairs, sets, threshold)))
 
-    split = stored(_with_group(shared, links))
-    strays = split.where("grp != main").select("band", F.col("text_key").alias("a"), F.col("grp").alias("of"))
-    rest = split.select("band", F.col("text_key").alias("b"), "grp", "main")
-    pairs = strays.join(rest, "band").where("grp != of and (grp = main or a < b)").select("a", "b").distinct()
-    links = links.unionByName(_checked(pairs, sets, threshold))
+    links = links.unionByName(_checked(_across(spokes, sets, links, threshold), sets, threshold))
 
     groups = connected_components(links, "a", "b").withColumnRenamed("id", "text_key")
     named = texts.select("text_key", "id").join(groups, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))

@@ -51,3 +51,26 @@ def test_groups_equal_brute_force(spark):
     found = {r["doc_id"]: r["group_id"] for r in near_duplicates(docs).collect()}
     assert found == dict(enumerate(_slow_groups(texts)))
     assert sorted(r["doc_id"] for r in keep_one_per_group(docs).collect()) == sorted(set(found.values()))
+
+
+def test_no_link_is_lost_among_distant_copies_of_one_text(spark):
+    """Invented texts: many are too far from the common origin, yet near to one other text."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+
+    def edited(words, times):
+        words = list(words)
+        for _ in range(times):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = [word() for _ in range(rng.randint(0, 2))]
+        return words
+
+    origin = [word() for _ in range(120)]
+    texts = [origin]
+    for _ in range(60):
+        far = edited(origin, rng.randint(2, 9))
+        texts += [far, edited(far, rng.randint(0, 3))]
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicates(docs).collect()}
+    assert found == dict(enumerate(_slow_groups(texts)))
