@@ -54,7 +54,3 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read ``<location>/<name>.parquet`` and conform it to the declared schema."""
     df = spark.read.parquet(table_path(location, name))
     return conform(df, schemas.TABLES[name], name, schemas.OPTIONAL_COLUMNS.get(name, ()))
-
-
-def read_tables(spark: SparkSession, location: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, location, name) for name in names}
