@@ -146,8 +146,9 @@ def hashed_features(texts: list[str | None]) -> np.ndarray:
         if last <= 0:
             break
         grams = (grams[:last] << np.uint32(7)) | kinds[n - 1 :]
+        inside = doc[:last] == doc[n - 1 :]
         bucket = (grams * np.uint32(0x9E3779B1) + np.uint32(n * 0x1000193)) * np.uint32(0x27D4EB2F) >> np.uint32(22)
-        out += np.bincount(doc[:last] * FEATURES + bucket, minlength=len(out))
+        out += np.bincount((doc[:last] * FEATURES + bucket)[inside], minlength=len(out))
     out = out.reshape(scan.n_docs, FEATURES) / np.maximum(scan.doc_end - scan.doc_start, 1)[:, None]
     again, distinct = _word_repeats(scan)
     words = np.maximum(scan.n_words, 1)
@@ -178,7 +179,8 @@ def train_scorer(docs: DataFrame, key: str, text: str, training_docs: int = TRAI
 
 
 def _score(texts: list[str | None], weights: np.ndarray, intercept: float) -> np.ndarray:
-    rated = 1 / (1 + np.exp(-np.clip(hashed_features(texts) @ weights + intercept, -50, 50)))
+    # Summed row by row: a matrix product may round differently in another batch.
+    rated = 1 / (1 + np.exp(-np.clip((hashed_features(texts) * weights).sum(axis=1) + intercept, -50, 50)))
     return np.where(TextScan(texts).n_words > 0, rated, 0.0)
 
 
