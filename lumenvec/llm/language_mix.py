@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenvec.llm.arrow import keep_where, map_texts, sampled
+from lumenvec.llm.arrow import keep_where, map_texts
 from lumenvec.llm.textscan import TextScan
 from lumenvec.sources.tables import table_path
 
@@ -23,6 +23,8 @@ BUCKETS = 1 << 15
 STRETCH = 48
 #: Expected number of labelled documents that each language's model is counted on.
 TRAINING_DOCS = 1500
+#: Most values of the language column that a model is learned for, the most frequent ones.
+MAX_LANGUAGES = 500
 #: Stretches that a language must explain before it enters the set.
 PENALTY = 1.0
 UNDETERMINED = "und"
@@ -49,6 +51,7 @@ def _sequences(scan: TextScan) -> tuple[np.ndarray, np.ndarray]:
     letters = _Folded.of(scan.codes)
     before, first = np.full_like(letters, 32), np.full_like(letters, 32)
     before[1:], first[2:] = letters[:-1], letters[:-2]
+    first[scan.doc_start] = 32  # the last letter of the text before it
     hashed = (first * np.uint32(0x9E3779B1)) ^ (before * np.uint32(0x85EBCA6B)) ^ (letters * np.uint32(0xC2B2AE35))
     hashed *= np.uint32(0x27D4EB2F)
     return hashed >> np.uint32(17), (before != 32) | (letters != 32)
@@ -58,16 +61,18 @@ def train_languages(labelled: DataFrame, key: str, text: str, lang: str, trainin
     """Language names and a matrix of log chances, one row per bucket, one column per language.
 
     ``training_docs`` bounds the expected number of documents used for each language.  The
-    result has one column for each distinct value of ``lang``.
+    result has one column for each distinct value of ``lang``, of the ``MAX_LANGUAGES`` most
+    frequent ones.
     """
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = labelled.groupBy(F.col(lang).alias("l")).agg(F.count("*").alias("n")).orderBy("l").collect()
-    names = [r["l"] for r in sizes]
+    counted = labelled.groupBy(F.col(lang).alias("l")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "l")
+    sizes = counted.limit(MAX_LANGUAGES).collect()
+    names = sorted(r["l"] for r in sizes)
     if not names:
         return [], np.zeros((BUCKETS, 0), np.float32)
-    chosen = F.lit(False)
-    for row in sizes:
-        chosen |= (F.col(lang) == row["l"]) & sampled([key, text], min(1.0, training_docs / row["n"]), 29)
+    learned = F.broadcast(labelled.sparkSession.createDataFrame(sizes, "l string, n long"))
+    ticket = F.pmod(F.xxhash64(key, text, F.lit(29)), F.lit(1_000_000))
+    chosen = labelled.join(learned, F.col(lang) == F.col("l")).where(ticket * F.col("n") < F.lit(1_000_000 * training_docs))
 
     def count(texts: list[str | None]) -> dict[str, object]:
         scan = TextScan(texts)
@@ -78,7 +83,7 @@ def train_languages(labelled: DataFrame, key: str, text: str, lang: str, trainin
         rows = pa.StructArray.from_arrays([pa.array((pairs % BUCKETS).astype(np.int32)), pa.array(n)], ["bucket", "n"])
         return {"found": pa.ListArray.from_arrays(pa.array(offsets), rows)}
 
-    rows = map_texts(labelled.where(chosen), [F.col(lang).alias("l")], F.col(text), count, "found array<struct<bucket:int,n:long>>")
+    rows = map_texts(chosen, [F.col("l")], F.col(text), count, "found array<struct<bucket:int,n:long>>")
     sums = rows.select("l", F.explode("found").alias("x")).groupBy("l", "x.bucket").agg(F.sum("x.n").alias("n")).toPandas()
     table = np.full((BUCKETS, len(names)), 0.1)
     table[sums["bucket"], sums["l"].map({x: i for i, x in enumerate(names)})] += sums["n"]
@@ -104,6 +109,7 @@ def mixtures(texts: list[str | None], chances: np.ndarray, rounds: int = 60) ->
     n_lang = chances.shape[1]
     share = np.full((scan.n_docs, n_lang), 1.0 / n_lang)
     totals = lambda x: np.stack([np.bincount(doc, x[:, j], scan.n_docs) for j in range(n_lang)], axis=1)
+    settled = np.zeros(scan.n_docs, bool)
     for step in range(rounds):
         part = like * share[doc]
         part /= np.maximum(part.sum(axis=1, keepdims=True), 1e-300)
@@ -112,8 +118,11 @@ def mixtures(texts: list[str | None], chances: np.ndarray, rounds: int = 60) ->
         cost = PENALTY * (1 - (support == support.max(axis=1, keepdims=True))) if step >= 5 else 0.0
         support = np.maximum(support - cost, 0)
         renewed = support / np.maximum(support.sum(axis=1, keepdims=True), 1e-300)
-        moved, share = np.abs(renewed - share).max(initial=0), renewed
-        if step > 5 and moved < 1e-3:
+        renewed[settled] = share[settled]
+        if step > 5:
+            settled |= np.abs(renewed - share).max(axis=1, initial=0) < 1e-3
+        share = renewed
+        if settled.all():
             break
     return share, letters
 

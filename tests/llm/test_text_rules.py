@@ -4,9 +4,9 @@ import random
 
 import numpy as np
 
-from lumenvec.llm.language_mix import detect_languages, identify_languages
+from lumenvec.llm.language_mix import BUCKETS, detect_languages, identify_languages, mixtures
 from lumenvec.llm.repetition import measure_repetition, repetition_rules
-from lumenvec.llm.weak_labels import keep_good, posteriors, score_quality
+from lumenvec.llm.weak_labels import FEATURES, _score, keep_good, posteriors, score_quality
 
 
 def _slow_counts(text):
@@ -69,3 +69,16 @@ def test_texts_without_letters_or_labels(spark):
     assert [r["lang_pred"] for r in detect_languages(docs, [], np.zeros((0, 0))).collect()] == ["und"] * 3
     chances = np.zeros((1 << 15, 1), np.float32)
     assert [(r["lang_pred"], r["score"]) for r in detect_languages(docs, ["xx"], chances).orderBy("doc_id").collect()] == [("und", 0.0), ("und", 0.0), ("xx", 1.0)]
+
+
+def test_texts_are_judged_alone_whatever_their_batch():
+    rng = random.Random(12)
+    rand = np.random.default_rng(12)
+    texts = ["la", "", None, "a", "!!", *("".join(rng.choices("abcé .!#\nXY1", k=rng.randint(1, 400))) for _ in range(120))]
+    weights = rand.normal(size=FEATURES)
+    chances = np.log(rand.dirichlet(np.full(BUCKETS, 0.1), 4).T + 1e-9).astype(np.float32)
+    scores, (shares, letters) = _score(texts, weights, 0.1), mixtures(texts, chances)
+    for i, text in enumerate(texts):
+        assert _score([text], weights, 0.1)[0] == scores[i]
+        share, letter = mixtures([text], chances)
+        assert (share[0] == shares[i]).all() and letter[0] == letters[i]
