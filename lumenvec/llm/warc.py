@@ -33,12 +33,15 @@ ARCHIVE_BYTES = 256 << 20
 #: Length of the byte ranges that tasks scan.
 RANGE_BYTES = 8 << 20
 MIN_REVISIT_BYTES = 0
+#: Ranges get a task each up to this number; beyond it, tasks read several ranges.
+MAX_TASKS = 100_000
 _MAGIC = b"\x1f\x8b\x08"
 _READ = 1 << 20
 
 
 def _open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or of a local path, and the path on it."""
+    path = re.sub("^s3[an]://", "s3://", path)  # Hadoop's names of the same store
     return fs.FileSystem.from_uri(path if "://" in path or not path.startswith("file:") else "file://" + path[5:])
 
 
@@ -79,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     # Few payloads repeat.  Only their digests, not the pages, are grouped and joined.
     large = rows.where((F.octet_length("html") >= MIN_REVISIT_BYTES) & F.col("id").isNotNull()).select("sha", "id")
     first = large.groupBy("sha").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = large.join(first, "sha").where("id > first").select(F.col("id").alias("later"), "first").distinct()
+    revisits = large.join(first, "sha").where("id > first").distinct()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compress before the shuffle: both forms of a record are small then."""
@@ -89,11 +92,12 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 payloads = [(r, r["html"].encode()) for r in part]
                 members = [record(r["id"], r["url"], p, base64.b32encode(r["sha"]).decode(), None) for r, p in payloads]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["id"] for r in part], pa.int64()), pa.array(members, pa.binary())], names=["id", "member"]
+                    [pa.array([r["id"] for r in part], pa.int64()), pa.array([r["sha"] for r in part], pa.binary()), pa.array(members, pa.binary())],
+                    names=["id", "sha", "member"],
                 )
 
-    packed = rows.mapInArrow(pack, "id long, member binary")
-    named = packed.join(revisits, packed["id"] == revisits["later"], "left").select("id", "member", "first")
+    packed = rows.mapInArrow(pack, "id long, sha binary, member binary")
+    named = packed.join(revisits, ["id", "sha"], "left").select("id", "member", "first")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(folder)
@@ -213,8 +217,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                         rows, held = [], 0
                 yield _batch(rows)
 
-    deal = F.xxhash64("path", "begin")
-    return ranges.repartition(deal).mapInArrow(read, ", ".join(f"{f.name} {_SQL[f.type]}" for f in _SCHEMA))
+    tasks = max(1, min(ranges.count(), MAX_TASKS))
+    return ranges.repartition(tasks).mapInArrow(read, ", ".join(f"{f.name} {_SQL[f.type]}" for f in _SCHEMA))
 
 
 _SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()})

@@ -61,6 +61,20 @@ def test_archives_round_trip_in_ranges_of_any_length(spark):
         assert len(got) == 6 and set(got) == expected
 
 
+def test_pages_that_share_an_id_stay_apart(spark):
+    rows = [(1, "u", "same"), (5, "u", "same"), (5, "u", "other"), (7, "u", "other")]
+    archives = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), new_run_dir(spark, "warc-test"))
+    got = sorted((r["page_id"], r["record_type"], r["refers_to"] or 0) for r in read_archives(archives).collect())
+    assert got == [(1, "response", 0), (5, "response", 0), (5, "revisit", 1), (7, "revisit", 5)]
+
+
+def test_ranges_are_read_by_many_tasks(spark):
+    pages = spark.range(400).selectExpr("id as page_id", "'u' as url", "sha2(string(id), 512) as html")
+    records = read_archives(write_archives(pages, new_run_dir(spark, "warc-test")), 1 << 12)
+    assert records.select("page_id").distinct().count() == 400
+    assert records.rdd.getNumPartitions() >= 10
+
+
 def test_false_member_starts_are_passed_over(tmp_path):
     import gzip
 
