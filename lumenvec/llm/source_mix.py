@@ -96,7 +96,9 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     quotas = apportion(shard_sizes, ["source"], "shard", "shard_size", "source_quota")
     quotas = stored(quotas.select(F.col("source").alias("__source"), F.col("shard").alias("__shard"), "shard_size", "quota"))
 
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    # Rows without words take nothing; dealt out by their keys, they never fill a shard's window.
+    blank = F.when(F.col("size") == 0, F.xxhash64("id"))
+    order = Window.partitionBy("source", "shard", blank).orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("begin", F.coalesce(F.sum("size").over(order), F.lit(0)))
     placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("__source")) & (F.col("shard") == F.col("__shard")))
     words = F.least(F.col("quota") * BLOCK_WORDS, MAX_REPEATS * F.col("shard_size"))
