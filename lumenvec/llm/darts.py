@@ -11,7 +11,7 @@ Documents that share a band of coordinates are compared exactly, each with the b
 of the band first, its hub, so a group of n copies costs about n comparisons.  Members that this
 leaves in another group than the hub are compared with the rest where it can matter: sets are
 described by what sets them apart from the hub, and two sets can only be similar enough if these
-differences overlap (see ``_across``).  No candidate link between two groups is lost.  Groups are
+differences overlap (see ``distant_pairs``).  No candidate link between two groups is lost.  Groups are
 the connected sets of documents whose similarity is at least the threshold.
 """
 
@@ -116,10 +116,9 @@ def _bands(by_count: bool):
 
 
 def _sets(texts: list[str | None]) -> dict[str, object]:
-    owner, element, times = shingles(texts)
+    owner, element, _ = shingles(texts)
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
-    values = (element >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    return {"shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))}
+    return {"shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(element.view(np.int64)))}
 
 
 def _checked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -130,25 +129,40 @@ def _checked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(common / (F.size("of_a") + F.size("of_b") - common) >= threshold).select("a", "b")
 
 
-def _with_group(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Band members with the group that the links put them in, of bands with several groups."""
-    groups = connected_components(links, "a", "b").withColumnRenamed("id", "text_key")
-    named = shared.join(groups, "text_key", "left").withColumn("grp", F.coalesce("component", "text_key")).drop("component")
-    sizes = named.groupBy("band", "grp").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "grp"))["grp"].alias("main"), F.count("*").alias("groups"))
-    return named.join(largest.where("groups > 1").drop("groups"), "band")
-
+def _hub_links(shared: DataFrame, sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links of band members to hubs, and all pairs of a member and the first hub of its band.
 
-def _across(spokes: DataFrame, sets: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    The busiest member of a band is its hub.  Members too far from it choose a new hub among
+    themselves, as long as such rounds find links for at least a tenth of the texts they compare.
+    """
+    rest, spokes, links = shared, None, None
+    while True:
+        hubs = rest.groupBy("band").agg(F.max(F.struct("busy", "text_key"))["text_key"].alias("b"))
+        rest = stored(rest.join(hubs, "band").where("text_key != b").withColumnRenamed("text_key", "a"))
+        pairs = stored(rest.select("a", "b").distinct())
+        found = stored(_checked(pairs, sets, threshold))
+        spokes = pairs if spokes is None else spokes
+        links = found if links is None else links.unionByName(found)
+        if found.count() * 10 <= pairs.count():
+            return links, spokes
+        rest = stored(rest.join(found, ["a", "b"], "left_anti").select("band", F.col("a").alias("text_key"), "busy"))
+
+
+def distant_pairs(spokes: DataFrame, sets: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a, b`` of one hub and different groups that may still reach the threshold.
 
     ``spokes`` pairs texts (``a``) with hubs (``b``).  A text's difference D is what only one of
-    it and its hub has.  Two sets X and Y reach the threshold t if the differences have at most
-    c * (|X| + |Y|) elements that are not common, with c = (1 - t) / (1 + t).  X is in another
-    group than the hub, so |D(X)| is above c * (|X| + |hub|), and D(X) and D(Y) must have over
-    (|D(Y)| + c * (|hub| - |Y|)) / 2 elements in common.  If D(X) is the larger one, at most
-    |Y| * (1 - t) / 2t elements of D(Y) are missing in D(X).  So few elements of D(Y) suffice to
-    find X: those that the hub lacks come first, since edits rarely agree.
+    it and its hub H has.  Two sets X and Y reach the threshold t if at most c * (|X| + |Y|)
+    elements are not common, with c = (1 - t) / (1 + t); D(X) and D(Y) then have at least
+    (|D(X)| + |D(Y)| - c * (|X| + |Y|)) / 2 elements in common.  At least one of the two is a
+    stray, in another group than the hub, so its difference is above c times its own size and
+    the hub's.  Both facts bound the common elements from one side alone:
+
+    - by (|D(X)| + c * (|H| - |X|)) / 2 if the other text is a stray;
+    - by (|D(X)| - c * (|H| + |X|)) / 2 if X is a stray and the other text is not.
+
+    Elements that a single group holds cannot be common and are dropped.  The others are put in
+    order from the rarest on, and only so many first ones are joined as could miss each other.
     """
     c = (1 - threshold) / (1 + threshold)
     groups = connected_components(links, "a", "b")
@@ -161,20 +175,30 @@ def _across(spokes: DataFrame, sets: DataFrame, links: DataFrame, threshold: flo
     both = named.join(shingles_of("a"), "a").join(shingles_of("b"), "b")
     apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
     both = both.select("a", F.col("b").alias("hub"), "grp", "stray", apart.alias("apart"), F.size("of_a").alias("n"), F.size("of_b").alias("n_hub"))
-    half = F.size("apart") - F.floor((F.size("apart") + c * (F.col("n_hub") - F.col("n"))) / 2)
-    few = F.floor(F.col("n") * ((1 - threshold) / (2 * threshold)) + 1e-9) + 1
-    both = stored(both.withColumn("probes", F.when(F.col("stray"), F.least(half, few)).otherwise(half).cast("int")))
-
-    found = both.where("stray").select("hub", "a", F.col("grp").alias("of"), F.col("n").alias("n_a"), F.size("apart").alias("d_a"), F.explode("apart").alias("element"))
-    probes = F.explode(F.slice("apart", F.lit(1), F.col("probes"))).alias("element")
-    seeking = both.select("hub", F.col("a").alias("b"), "grp", "stray", "n", F.size("apart").alias("d"), probes)
+    single = stored(both.select("*", F.size("apart").alias("d"), F.explode("apart").alias("element")).drop("apart"))
+    held = single.groupBy("hub", "element").agg(F.count("*").alias("times"), F.min("grp").alias("low"), F.max("grp").alias("high"))
+    kept = single.join(held.where("low != high").drop("low", "high"), ["hub", "element"])
+    kept = kept.groupBy("hub", "a").agg(
+        *(F.first(x).alias(x) for x in ("grp", "stray", "n", "n_hub", "d")), F.array_sort(F.collect_list(F.struct("times", "element"))).alias("common")
+    ).withColumn("s", F.size("common"))
+
+    def first_ones(rows: DataFrame, least: Column, names: dict[str, str]) -> DataFrame:
+        """The elements of each text up to the last that can be the first common one."""
+        rows = rows.withColumn("last", F.col("s") - F.greatest(F.lit(1), F.floor(least - 1e-9) + 1) + 1).where("last > 0")
+        rows = rows.select("*", F.posexplode(F.slice("common", F.lit(1), F.col("last").cast("int"))).alias("at", "x"))
+        return rows.select("hub", F.col("x.element").alias("element"), *(F.col(x).alias(y) for x, y in names.items()))
+
+    kept = stored(kept)
+    left = first_ones(kept.where("stray"), (F.col("d") - c * (F.col("n_hub") + F.col("n"))) / 2, {"a": "a", "grp": "grp_a", "n": "n_a", "d": "d_a", "s": "s_a", "at": "at_a"})
+    right = first_ones(kept, (F.col("d") + c * (F.col("n_hub") - F.col("n"))) / 2, {"a": "b", "grp": "grp_b", "stray": "stray_b", "n": "n_b", "d": "d_b", "s": "s_b", "at": "at_b"})
+    least = F.ceil((F.col("d_a") + F.col("d_b") - c * (F.col("n_a") + F.col("n_b"))) / 2 - 1e-9)
     may_link = (
-        (F.col("grp") != F.col("of"))
-        & (~F.col("stray") | (F.col("d_a") >= F.col("d")))
-        & (F.abs(F.col("d_a") - F.col("d")) <= c * (F.col("n_a") + F.col("n")) + 1e-9)
+        (F.col("grp_a") != F.col("grp_b"))
+        & (~F.col("stray_b") | (F.col("a") < F.col("b")))
+        & (F.least(F.col("s_a") - F.col("at_a"), F.col("s_b") - F.col("at_b")) >= least)
     )
-    same = (found["hub"] == seeking["hub"]) & (found["element"] == seeking["element"])
-    return found.join(seeking, same & may_link).select("a", "b").distinct()
+    same = (left["hub"] == right["hub"]) & (left["element"] == right["element"])
+    return left.join(right, same & may_link).select("a", "b").distinct()
 
 
 def _text_key(key: str, text: str) -> Column:
@@ -197,18 +221,11 @@ def _grouped(docs: DataFrame, key: str, text: str, threshold: float, by_count: b
     busy = shared.groupBy("text_key").agg(F.sum("n").alias("busy"), F.min("id").alias("id"))
     shared = stored(shared.select("band", "text_key").join(busy.drop("id"), "text_key"))
     chosen = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), text_key.alias("text_key")).join(busy.select("id", "text_key"), ["id", "text_key"])
-    sets = stored(map_texts(chosen, [F.col("text_key")], F.col("text"), _sets, "shingles array<int>").dropDuplicates(["text_key"]))
-
-    leaders = shared.groupBy("band").agg(F.max(F.struct("busy", "text_key"))["text_key"].alias("b"))
-    spokes = stored(shared.join(leaders, "band").where("text_key != b").select(F.col("text_key").alias("a"), "b").distinct())
-    links = stored(_checked(spokes, sets, threshold))
-
-    split = stored(_with_group(shared, links))
-    heads = split.where("grp != main").groupBy("band").agg(F.max(F.struct("busy", "text_key", "grp")).alias("head"))
-    pairs = split.join(heads, "band").where("grp != head.grp").select(F.col("text_key").alias("a"), F.col("head.text_key").alias("b")).distinct()
-    links = stored(links.unionByName(_checked(pairs, sets, threshold)))
+    sets = stored(map_texts(chosen, [F.col("text_key")], F.col("text"), _sets, "shingles array<long>").dropDuplicates(["text_key"]))
 
-    links = links.unionByName(_checked(_across(spokes, sets, links, threshold), sets, threshold))
+    links, spokes = _hub_links(shared, sets, threshold)
+    apart = stored(distant_pairs(spokes, sets, links, threshold))
+    links = stored(links.unionByName(_checked(apart, sets, threshold)))
 
     groups = connected_components(links, "a", "b").withColumnRenamed("id", "text_key")
     named = texts.select("text_key", "id").join(groups, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))

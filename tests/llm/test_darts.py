@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from lumenvec.llm import darts
 from lumenvec.llm.darts import keep_one_per_group, near_duplicates, signatures
 
 
@@ -74,3 +75,28 @@ def test_no_link_is_lost_among_distant_copies_of_one_text(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["group_id"] for r in near_duplicates(docs).collect()}
     assert found == dict(enumerate(_slow_groups(texts)))
+
+
+def test_twice_the_copies_make_about_twice_the_pairs(spark, monkeypatch):
+    """Invented texts: copies of one origin, most of them too far from it and from each other."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    origin = [word() for _ in range(120)]
+
+    def copy():
+        words = list(origin)
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = [word() for _ in range(rng.randint(0, 2))]
+        return " ".join(words)
+
+    compared = []
+    check = darts._checked
+    monkeypatch.setattr(darts, "_checked", lambda pairs, *rest: compared.append(pairs.count()) or check(pairs, *rest))
+    texts = [copy() for _ in range(800)]
+    totals = []
+    for n in (400, 800):
+        compared.clear()
+        near_duplicates(spark.createDataFrame(list(enumerate(texts[:n])), "doc_id long, text string")).count()
+        totals.append(sum(compared))
+    assert totals[1] <= 3 * totals[0] and totals[1] <= 12 * 800
