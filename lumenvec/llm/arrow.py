@@ -45,13 +45,14 @@ def map_texts(
     return source.mapInArrow(run, f"{declared}, {schema}" if declared else schema)
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, **options: object) -> DataFrame:
     """The frame written to a new table in the shared folder, and read from there.
 
     Later steps then neither repeat the work nor depend on executors that may be lost.
+    ``options`` go to the Parquet writer.
     """
     path = new_run_dir(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

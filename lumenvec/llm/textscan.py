@@ -7,7 +7,7 @@ and carriage return.  NULL counts as the empty text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -46,13 +46,18 @@ class _Powers:
 
 
 class TextScan:
-    """Code points, word spans and document offsets of several texts."""
+    """Code points, word spans and document offsets of several texts.
 
-    def __init__(self, texts: Sequence[str | None]):
+    ``fold`` may replace code points first, for example to ignore case.
+    """
+
+    def __init__(self, texts: Sequence[str | None], fold: Callable[[np.ndarray], np.ndarray] | None = None):
         texts = [t or "" for t in texts]
         self.n_docs = len(texts)
         #: Every text is followed by one line feed, so no word or line crosses documents.
         self.codes = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le"), np.uint32) if texts else np.zeros(0, np.uint32)
+        if fold is not None:
+            self.codes = fold(self.codes)
         self.doc_end = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
         self.doc_start = self.doc_end - np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
         gap = (self.codes == 32) | ((self.codes - np.uint32(9)) <= 4)
@@ -89,6 +94,13 @@ class TextScan:
         return start, end, np.searchsorted(self.doc_end, start, "right")
 
 
+def spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions of the spans that begin at ``start`` and hold ``size`` items, in turn."""
+    ends = np.cumsum(size)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.arange(total) + np.repeat(start - (ends - size), size)
+
+
 def extend_grams(grams: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Rolling hashes of n-grams, made one element longer."""
     return grams * _GRAM_BASE + following

@@ -39,7 +39,7 @@ _MAGIC = b"\x1f\x8b\x08"
 _READ = 1 << 20
 
 
-def _open_store(path: str) -> tuple[fs.FileSystem, str]:
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or of a local path, and the path on it."""
     path = re.sub("^s3[an]://", "s3://", path)  # Hadoop's names of the same store
     return fs.FileSystem.from_uri(path if "://" in path or not path.startswith("file:") else "file://" + path[5:])
@@ -100,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     named = packed.join(revisits, ["id", "sha"], "left").select("id", "member", "first")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_store(folder)
+        store, base = open_store(folder)
         store.create_dir(base, recursive=True)
         out, size, name = None, 0, ""
         done: list[tuple[str, int]] = []
@@ -201,7 +201,7 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
         number = lambda name: int(name.removeprefix("<urn:page:").removesuffix(">") or -1) if name else None
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = _open_store(row["path"])
+                store, path = open_store(row["path"])
                 rows, held = [], 0
                 for data in records_in_range(store, path, row["begin"], row["begin"] + range_bytes):
                     fields, http, payload = parse(data)
