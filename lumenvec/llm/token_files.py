@@ -43,7 +43,7 @@ SEGMENT_IDS = 1_000_000
 #: Ids in a file, at most about so many.
 FILE_IDS = 64_000_000
 #: Words whose ids a Python worker remembers.
-MAX_WORDS = 2_000_000
+MAX_WORDS = 1_000_000
 END_ID = 2
 
 
@@ -61,29 +61,41 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.values, self.start, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def learn(self, hashes: list[int], words: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        size = np.array([len(x) for x in ids], np.int64)
-        self.slots.update(zip(hashes, range(len(self.size), len(self.size) + len(words)), strict=True))
-        self.start = np.concatenate((self.start, len(self.values) + np.cumsum(size) - size))
-        self.size = np.concatenate((self.size, size))
-        self.values = np.concatenate((self.values, np.array([i for x in ids for i in x], np.int32)))
+        #: Hashes of the known words in ascending order, and where in ``values`` their ids are.
+        self.known = np.zeros(0, np.uint64)
+        self.start, self.size, self.values = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, a few thousand in one text, and part the ids by their offsets."""
+        sizes, values = [], []
+        for i in range(0, len(words), 4096):
+            part = words[i : i + 4096]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            begin = np.cumsum([0, *(len(w) + 1 for w in part)])
+            at = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.ids))
+            sizes.append(np.diff(np.searchsorted(at, begin)))
+            values.append(np.array(found.ids, np.uint32))
+        size = np.concatenate(sizes)
+        start = len(self.values) + np.cumsum(size) - size
+        self.values = np.concatenate((self.values, *values))
+        place = np.searchsorted(self.known, hashes)
+        self.known, self.start, self.size = np.insert(self.known, place, hashes), np.insert(self.start, place, start), np.insert(self.size, place, size)
 
     def __call__(self, texts: list[str | None]) -> dict[str, object]:
         scan = TextScan(texts)
         hashes, first, word = np.unique(scan.word_hash(), return_index=True, return_inverse=True)
-        if len(self.slots) + len(hashes) > MAX_WORDS:
+        if len(self.known) + len(hashes) > MAX_WORDS:
             self.forget()
-        new = [i for i, h in enumerate(hashes.tolist()) if h not in self.slots]
-        if new:
-            text = scan.codes.tobytes().decode("utf-32-le")
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new):
             at = first[new]
-            self.learn(hashes[new].tolist(), [text[a:b] for a, b in zip(scan.word_start[at].tolist(), scan.word_end[at].tolist(), strict=True)])
-        slot = np.array([self.slots[h] for h in hashes.tolist()], np.int64)[word]
-        size = self.size[slot]
+            # Words and a gap after each, as one text: cheaper to part than to cut out one by one.
+            size = scan.word_end[at] - scan.word_start[at] + 1
+            codes = scan.codes[spans(scan.word_start[at], size)]
+            codes[np.cumsum(size) - 1] = 32
+            self.learn(hashes[new], codes[:-1].tobytes().decode("utf-32-le").split(" "))
+        slot = np.searchsorted(self.known, hashes)[word]
+        size = self.size[slot].astype(np.int64)
         ids = self.values[spans(self.start[slot], size)]
         # Every document before a word has added its end id.
         out = np.full(len(ids) + len(texts), self.end_id, np.int32)
