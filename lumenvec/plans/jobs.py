@@ -17,13 +17,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenvec.functions.text import list_or_none
+from lumenvec.functions.vectors import usable
 from lumenvec.operators import quality, rollup, vector_log
 from lumenvec.operators.encode import embed
 from lumenvec.operators.encoders import TokenHashEncoder, default_encoder
-from lumenvec.operators.flags import mark_processed
-from lumenvec.operators.upsert import upsert
+from lumenvec.operators.upsert import latest_per_key
 from lumenvec.plans import analytics, hybrid, presets, refresh, search, sync
+from lumenvec.plans.lasting_index import LastingIndex
 from lumenvec.plans.presets import ENTITIES
 from lumenvec.session import new_run_dir
 from lumenvec.sources.ranges import RangeTable
@@ -244,7 +244,8 @@ def _merge_log(store: TableStore, log: DataFrame, at: dt.datetime) -> DataFrame:
     new = vector_log.chosen(log).select(
         "comment_id", "embedding", F.lit(at).cast("timestamp").alias("created_at")
     )
-    return store.write("comment_embeddings", upsert(store.read("comment_embeddings"), new, "comment_id"))
+    store.upsert("comment_embeddings", new, "comment_id")
+    return store.read("comment_embeddings")
 
 
 def mark_processed_from_log(spark, tables_dir, run_at: dt.datetime | None = None):
@@ -253,9 +254,9 @@ def mark_processed_from_log(spark, tables_dir, run_at: dt.datetime | None = None
     store = TableStore(spark, new_run_dir(spark, "mark-processed"), source=t)
     log = t("comment_vector_log")
     _merge_log(store, log, run_at or run_time())
-    done = vector_log.chosen(log).select("comment_id")
-    marked = store.write("comments", mark_processed(store.read("comments"), done, "id", "comment_id"))
-    return marked.select("id", "embedding_needed")
+    done = vector_log.chosen(log).select(F.col("comment_id").alias("id"), F.lit(False).alias("embedding_needed"))
+    store.patch("comments", done, "id", "embedding_needed")
+    return store.read("comments").select("id", "embedding_needed")
 
 
 def mark_all_job(spark, tables_dir):
@@ -489,6 +490,22 @@ def approx_batch_search(spark, tables_dir):
     return analytics.approx_batch_search(t, t("search_requests"), default_encoder(spark))
 
 
+def lasting_vector_index(spark, tables_dir, store_root=None, k: int = 10):
+    """Keep one stored index over comment vectors current; find the comments nearest to each logged vector."""
+    store = store_for(spark, tables_dir, "index", store_root)
+    index = LastingIndex(store, "comment_index", "comment_id")
+    comments = store.read("comments").select(F.col("id").alias("comment_id"))
+    indexed = lambda rows: rows.where(usable("embedding")).join(comments, "comment_id", "left_semi").select("comment_id", "embedding")
+    if not index.built():
+        index.build(indexed(store.read("comment_embeddings")))
+    changes = latest_per_key(store.read("comment_vector_changes"), "comment_id", ["change_id"], ["embedding"])
+    good = indexed(changes)
+    index.remove(changes.select("comment_id").join(good.select("comment_id"), "comment_id", "left_anti"))
+    index.put(good)
+    queries = vector_log.chosen(store.read("comment_vector_log")).where(usable("embedding"))
+    return index.search(queries, "comment_id", k, exclude_same_key=True)
+
+
 # -- streams -----------------------------------------------------------------------------
 def stream_refresh_comments(spark, tables_dir, store_root=None, encoder=None, **options):
     """Embed comments as they arrive on a stream; returns the final comment_embeddings."""

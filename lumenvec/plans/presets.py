@@ -2,7 +2,7 @@
 
 One :class:`EntitySpec` replaces four near-identical generators.  The sentence formats add
 their own full stops (even after a question mark), end without one, and print a NULL field
-as ``None``; the course format has no full stop after the code.
+or an empty list as ``None``; the course format has no full stop after the code.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenvec.functions.text import field, render
+from lumenvec.functions.text import list_or_none, render
 from lumenvec.operators import rollup as rollups
 from lumenvec.operators.flags import pending
 from lumenvec.schemas import FLAG
@@ -49,7 +49,7 @@ class EntitySpec:
         overrides = {}
         if self.rollup is not None:
             base = self.rollup(base, table)
-            overrides[self.list_column] = field(self.list_column)
+            overrides[self.list_column] = list_or_none(self.list_column)
         return base.select(F.col(self.key).alias("id"), render(self.template, overrides).alias("text"), *keep)
 
 

@@ -3,15 +3,16 @@
 One refresh of one entity, for run time ``T``:
 
 1. **Snapshot.**  The pending rows are rendered to text once and written, split into key
-   buckets (``pmod(xxhash64(id), n)``).  Flags are later cleared for exactly this snapshot.
-   With nothing pending the run ends here and writes nothing.
-2. **Encode.**  Each bucket is encoded by :func:`lumenvec.operators.encode.embed` and its
-   output written as its own table.  A restart skips buckets already written, so finished
-   work is never repeated.
-3. **Upsert.**  Successfully encoded rows replace or add vectors (``created_at = T``); all
-   other vector rows stay.  The new vector table is a new version.
-4. **Flags.**  Only then are the stored rows' flags set to false.  A stop between 3 and 4
-   repeats step 4 on restart and loses nothing.
+   buckets (``pmod(xxhash64(id), n)``).  With nothing pending the run ends here and writes
+   nothing.
+2. **Encode.**  The distinct texts of each bucket that no earlier run has encoded are encoded
+   (:mod:`lumenvec.plans.encode_once`), and the bucket's output is written as its own table.  A
+   restart skips buckets already written, so finished work is never repeated.
+3. **Upsert.**  Successfully encoded rows replace or add vectors (``created_at = T``); only the
+   key ranges that hold them are written again.
+4. **Flags.**  Only then are the stored rows' flags set to false, as a patch beside the entity
+   table, and only if the row still has the text that was encoded: one that was edited in the
+   meantime stays pending.  A stop between 3 and 4 repeats step 4 on restart and loses nothing.
 
 All intermediate tables live in the run's folder of the :class:`TableStore`, named after the
 entity and ``T``, and the two table writes carry the run as their commit tag; restarting
@@ -29,9 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumenvec.operators.encode import embed
-from lumenvec.operators.flags import ensure_flag, mark_all, mark_processed, pending
-from lumenvec.operators.upsert import upsert
+from lumenvec.operators.flags import ensure_flag, mark_all, pending
+from lumenvec.plans.encode_once import embed_once
 from lumenvec.plans.presets import BY_NAME, ENTITIES, EntitySpec
 from lumenvec.sources.store import TableStore
 
@@ -96,11 +96,10 @@ def refresh_entity(
         if store.committed(name):
             continue
         part = texts.where(F.col("bucket") == b).select("id", "text")
-        out = embed(
-            part, encoder, key="id", text="text",
+        store.write(name, embed_once(
+            store, part, encoder, name.removeprefix("_runs/"),
             batch_size=batch_size, max_attempts=max_attempts, retry_delay=retry_delay,
-        )
-        store.write(name, out)
+        ))
 
     encoded = store.read(encoded_names[0])
     for name in encoded_names[1:]:
@@ -119,14 +118,22 @@ def refresh_entity(
             "embedding",
             F.lit(run_time).cast("timestamp").alias("created_at"),
         )
-        store.write(spec.vector_table, upsert(store.read(spec.vector_table), new, spec.vector_key), tag=run)
+        store.upsert(spec.vector_table, new, spec.vector_key, tag=run)
 
     if not store.tagged(spec.name, run):
-        marked = mark_processed(store.read(spec.name), stored, key=spec.key, done_key="id", flag=spec.flag)
-        store.write(spec.name, marked, tag=run)
+        store.refresh()
+        clear_flags(store, spec, texts.join(stored, "id", "left_semi"), tag=run)
     return found, processed
 
 
+def clear_flags(store: TableStore, spec: EntitySpec, encoded: DataFrame, tag: str | None = None) -> None:
+    """Set the flags of rows to false whose text still is the one in ``encoded`` (``id, text``)."""
+    keys = encoded.select(F.col("id").alias(spec.key))
+    now = spec.texts(store.read, rows=store.read(spec.name).join(keys, spec.key, "left_semi"))
+    done = now.join(encoded.select("id", "text"), ["id", "text"], "left_semi")
+    store.patch(spec.name, done.select(F.col("id").alias(spec.key), F.lit(False).alias(spec.flag)), spec.key, spec.flag, tag=tag)
+
+
 def add_missing_flags(store: TableStore, specs: Iterable[EntitySpec] = ENTITIES) -> None:
     """Store each entity table that lacks the flag with the flag added (true)."""
     for spec in specs:

@@ -25,7 +25,7 @@ WITH c AS (
            || coalesce(c.subject, 'None') || '. Section: ' || coalesce(c.catalog_section, 'None') || '. Term: '
            || coalesce(c.semester, 'None') || ' ' || coalesce(c.year::VARCHAR, 'None') || '. Enrollment: '
            || coalesce(c.enrollment::VARCHAR, 'None') || ' students, ' || coalesce(c.responses::VARCHAR, 'None')
-           || ' responses. Instructors: ' || coalesce(array_to_string(names.listed, ', '), 'None')
+           || ' responses. Instructors: ' || coalesce(nullif(array_to_string(names.listed, ', '), ''), 'None')
     FROM c LEFT JOIN names ON names.state = c.state AND names.id = c.id
 ), due AS (
     SELECT entity, id FROM texts AS t WHERE state = 'now' AND NOT EXISTS (

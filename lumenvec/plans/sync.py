@@ -31,19 +31,23 @@ def outdated(table, spec: EntitySpec) -> DataFrame:
     return now.join(before, ["id", "text"], "left_anti").select("id").distinct()
 
 
-def raise_flags(rows: DataFrame, due: DataFrame, spec: EntitySpec) -> DataFrame:
-    """``rows`` with a stored false turned into true where the key is in ``due`` (``id``, distinct)."""
-    marked = rows.join(due.select(F.col("id").alias(spec.key), F.lit(True).alias("__due")), spec.key, "left")
-    flag = F.when((F.col(spec.flag) == F.lit(False)) & F.col("__due"), F.lit(True)).otherwise(F.col(spec.flag))
-    return marked.withColumn(spec.flag, flag).select(*rows.columns)
+def raise_flags(store: TableStore, spec: EntitySpec, due: DataFrame, tag: str | None = None) -> None:
+    """Turn a stored false into true where the key is in ``due`` (``id``, distinct)."""
+    keys = due.select(F.col("id").alias(spec.key))
+    done = store.read(spec.name).where(F.col(spec.flag) == F.lit(False)).select(spec.key)
+    store.patch(spec.name, done.join(keys, spec.key, "left_semi").withColumn(spec.flag, F.lit(True)), spec.key, spec.flag, tag=tag)
 
 
-def cascade_reflag(store: TableStore) -> DataFrame:
-    """Flag instructors and courses again whose text changed; returns all their flags."""
-    # Both are found before either table is written, from one state of the store.
-    new = [(s, raise_flags(store.read(s.name), outdated(store.read, s), s)) for s in LINKED]
-    written = [store.write(s.name, rows).select(F.lit(s.name).alias("entity"), "id", s.flag) for s, rows in new]
-    return written[0].unionByName(written[1])
+def cascade_reflag(store: TableStore, tag: str | None = None) -> DataFrame:
+    """Flag instructors and courses again whose text changed; returns all their flags.
+
+    With ``tag``, entities whose flags were raised under that tag before are left alone.
+    """
+    for spec in LINKED:
+        if tag is None or not store.tagged(spec.name, tag):
+            raise_flags(store, spec, outdated(store.read, spec), tag)
+    flags = [store.read(s.name).select(F.lit(s.name).alias("entity"), "id", s.flag) for s in LINKED]
+    return flags[0].unionByName(flags[1])
 
 
 def sync(store: TableStore, encoder, run_time: dt.datetime, dim: int = DEFAULT_DIM, **options) -> DataFrame:
@@ -52,16 +56,22 @@ def sync(store: TableStore, encoder, run_time: dt.datetime, dim: int = DEFAULT_D
     Afterwards the store also holds today's linked tables as the next run's earlier state, and
     ``sync_report`` with the rows found and stored per entity.  ``options`` go to
     :func:`lumenvec.plans.refresh.refresh_entity`.  Returns all stored vectors.
+
+    Every step that changes flags or vectors is tagged with the run.  Stopped at any point and
+    started again with the same ``run_time``, the run skips them and ends as if never stopped.
     """
+    run = f"_runs/sync-{run_time.strftime('%Y%m%dT%H%M%S%f')}"
     refresh.add_missing_flags(store)
-    cascade_reflag(store)
+    cascade_reflag(store, f"{run}/outdated")
     for spec in ENTITIES:
-        rows, vectors = store.read(spec.name), store.read(spec.vector_table)
-        good = vectors.where(usable("embedding", dim)).select(F.col(spec.vector_key).alias("id"))
-        lacking = rows.select(F.col(spec.key).alias("id")).join(good, "id", "left_anti").distinct()
-        store.write(spec.name, raise_flags(rows, lacking, spec))
-        ids = rows.select(F.col(spec.key).alias(spec.vector_key))
-        store.write(spec.vector_table, vectors.join(ids, spec.vector_key, "left_semi").select(*vectors.columns))
+        if not store.tagged(spec.name, f"{run}/lacking"):
+            good = store.read(spec.vector_table).where(usable("embedding", dim)).select(F.col(spec.vector_key).alias("id"))
+            rows = store.read(spec.name).select(F.col(spec.key).alias("id"))
+            raise_flags(store, spec, rows.join(good, "id", "left_anti").distinct(), f"{run}/lacking")
+        if not store.tagged(spec.vector_table, f"{run}/orphans"):
+            ids = store.read(spec.name).select(F.col(spec.key).alias(spec.vector_key))
+            orphans = store.read(spec.vector_table).select(spec.vector_key).join(ids, spec.vector_key, "left_anti")
+            store.delete(spec.vector_table, orphans, spec.vector_key, tag=f"{run}/orphans")
     report = refresh.refresh_selected(store, encoder, run_time, **options)
     store.write("sync_report", report)
     for name in LINKED_TABLES:

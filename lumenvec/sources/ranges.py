@@ -1,20 +1,23 @@
-"""A table stored in key ranges, so that a merge rewrites only the ranges it touches.
+"""A table stored in key ranges, so that a change rewrites only the ranges it touches.
 
 Every write of some ranges is a new layer: ``<root>/<name>/ranges/layer=<id>/range_start=<n>``.
 A small table, committed through the :class:`TableStore`, names the current layer of each range
-and the last change merged.  Readers join with it, which prunes all other folders; a merge
+and the last change merged.  Readers join with it, which prunes all other folders; a change
 becomes visible as a whole with that one commit, and files of untouched ranges stay as they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenvec.operators.upsert import latest_per_key, upsert
-from lumenvec.sources.store import TableStore
+
+if TYPE_CHECKING:
+    from lumenvec.sources.store import TableStore
 
 WIDTH = 4096
 
@@ -22,7 +25,7 @@ WIDTH = 4096
 class RangeTable:
     """Rows of ``name`` with a unique integer ``key``, stored in ranges of ``width`` keys."""
 
-    def __init__(self, store: TableStore, name: str, key: str, width: int = WIDTH):
+    def __init__(self, store: TableStore, name: str, key: str = "id", width: int = WIDTH):
         self.store, self.name, self.key, self.width = store, name, key, width
         self.folder = f"{store.root}/{name}/ranges"
         self.layers = f"{name}_layers"
@@ -47,8 +50,27 @@ class RangeTable:
 
     def read(self) -> DataFrame:
         """The current rows, with ``range_start`` and the ``layer`` that holds them."""
-        rows = self.store.spark.read.parquet(self.folder).withColumn("range_start", F.col("range_start").cast("bigint"))
-        return rows.join(self.store.read(self.layers).select("range_start", "layer"), ["range_start", "layer"])
+        current = self.store.read_whole(self.layers).select("range_start", "layer")
+        live = [f"{self.folder}/layer={r[0]}" for r in current.select("layer").distinct().collect()]
+        if not live:
+            return self.store.read_whole(self.name).withColumns({"range_start": F.lit(0).cast("bigint"), "layer": F.lit("")}).limit(0)
+        rows = self.store.spark.read.option("basePath", self.folder).parquet(*live)
+        return rows.withColumn("range_start", F.col("range_start").cast("bigint")).join(current, ["range_start", "layer"])
+
+    def change(self, new: DataFrame | None, gone: DataFrame | None = None, tag: str | None = None, merged_to: int | None = None) -> str:
+        """Replace or add the rows ``new`` and remove the keys ``gone``; returns the new layer."""
+        if not self.store._follows(self.layers, self.name):
+            self.create(self.store.read_whole(self.name))
+        keys = (new if gone is None else gone).select(self.key)
+        touched = self._ranged(keys).select("range_start").distinct()
+        old = self.read().drop("layer").join(touched, "range_start", "left_semi")
+        rows = old.join(gone.select(self.key), self.key, "left_anti") if new is None else upsert(old, self._ranged(new), self.key)
+        layer = self._write_layer(rows)
+        layers = self.store.read_whole(self.layers)
+        kept = layers.join(touched, "range_start", "left_anti").unionByName(touched.withColumn("layer", F.lit(layer)), allowMissingColumns=True)
+        done = layers.agg(F.max("merged_to")).collect()[0][0] if merged_to is None else merged_to
+        self.store.write(self.layers, kept.withColumn("merged_to", F.lit(done).cast("bigint")), tag=tag)
+        return layer
 
     def merge(self, changes: DataFrame, order: str) -> str | None:
         """Merge ``changes`` and return the new layer, or None if all were merged before.
@@ -63,12 +85,4 @@ class RangeTable:
         if upto is None:
             return None
         payload = [c for c in changes.columns if c not in (self.key, order)]
-        new = self._ranged(latest_per_key(fresh, self.key, [order], payload).drop(order))
-        touched = new.select("range_start").distinct()
-        old = self.read().drop("layer").join(touched, "range_start", "left_semi")
-        layer = self._write_layer(upsert(old, new, self.key))
-        kept = layers.join(touched, "range_start", "left_anti").select("range_start", "layer")
-        self.store.write(self.layers, kept.unionByName(touched.withColumn("layer", F.lit(layer))).withColumn(
-            "merged_to", F.lit(upto).cast("bigint")
-        ))
-        return layer
+        return self.change(latest_per_key(fresh, self.key, [order], payload).drop(order), merged_to=upto)

@@ -5,6 +5,10 @@ destroys it.  So every write of a table goes to a new version folder, and only a
 folder is complete is one commit record appended to ``<root>/_commits``.  Readers take the
 newest committed version of each table.  A job that dies while writing leaves the previous
 version untouched; a half-written folder is never read.
+
+Small changes need no new version of the whole table.  ``upsert`` and ``delete`` rewrite only the
+key ranges they touch (:mod:`lumenvec.sources.ranges`), and ``patch`` stores new values of one
+column as narrow rows beside the table.  ``read`` puts all of this together.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumenvec.operators.upsert import upsert
+from lumenvec.sources.ranges import RangeTable
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -26,6 +33,10 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+#: Patched rows kept beside a table; more are written into it.  Readers broadcast the patches.
+MAX_PATCHED = 1_000_000
+
+
 class TableStore:
     """Tables under ``root``; tables never written here fall back to ``source``.
 
@@ -69,9 +80,9 @@ class TableStore:
         return name in self._load()
 
     def tagged(self, name: str, tag: str) -> bool:
-        """True when some committed version of ``name`` was written with ``tag``."""
+        """True when some version of ``name``, or some change to it, was committed with ``tag``."""
         self._load()
-        return (name, tag) in self._tags
+        return any(t == tag and (n == name or n.startswith(f"{name}_")) for n, t in self._tags)
 
     def names(self, prefix: str) -> list[str]:
         """Committed table names that start with ``prefix``."""
@@ -82,7 +93,28 @@ class TableStore:
         return None if version is None else f"{self.root}/{name}/{version}"
 
     # -- read and write ---------------------------------------------------------------
+    def _follows(self, change: str, name: str) -> bool:
+        """True when ``change`` was committed after the last whole version of ``name``."""
+        latest = self._load()
+        return latest.get(change, "") > latest.get(name, "")
+
     def read(self, name: str) -> DataFrame:
+        """The table as it is now, with all changes since its last whole version."""
+        ranges = RangeTable(self, name)
+        rows = ranges.read().drop("range_start", "layer") if self._follows(ranges.layers, name) else self.read_whole(name)
+        for patches in self.names(f"{name}_patch_"):
+            if self._follows(patches, name):
+                rows = self._patched(rows, patches, patches.removeprefix(f"{name}_patch_"))
+        return rows
+
+    def _patched(self, rows: DataFrame, patches: str, column: str) -> DataFrame:
+        new = self.read_whole(patches).withColumnRenamed(column, "__new").withColumn("__is_new", F.lit(True))
+        key = next(c for c in new.columns if not c.startswith("__"))
+        value = F.when(F.col("__is_new"), F.col("__new")).otherwise(F.col(column))
+        return rows.join(F.broadcast(new), key, "left").withColumn(column, value).select(*rows.columns)
+
+    def read_whole(self, name: str) -> DataFrame:
+        """The last whole version of a table, or its source, without later changes."""
         path = self.path(name)
         if path is not None:
             return self.spark.read.parquet(path)
@@ -90,6 +122,31 @@ class TableStore:
             raise KeyError(f"table {name} has no committed version")
         return self._source(name)
 
+    def read_together(self, names: list[str]) -> DataFrame:
+        """The rows of several whole tables with the same columns."""
+        return self.spark.read.parquet(*(self.path(n) for n in names))
+
+    def patch(self, name: str, changes: DataFrame, key: str, column: str, tag: str | None = None) -> None:
+        """Give ``column`` new values: ``changes`` holds each changed ``key`` once with its value.
+
+        No other column is written, unless over ``MAX_PATCHED`` rows have been patched by now.
+        """
+        patches = f"{name}_patch_{column}"
+        changes = changes.select(key, column)
+        if self._follows(patches, name):
+            changes = upsert(self.read_whole(patches), changes, key)
+        self.write(patches, changes, tag=tag)
+        if self.read_whole(patches).count() > MAX_PATCHED:
+            self.write(name, self.read(name), tag=tag)
+
+    def upsert(self, name: str, rows: DataFrame, key: str, tag: str | None = None) -> None:
+        """Replace or add ``rows``, which hold each integer ``key`` once."""
+        RangeTable(self, name, key).change(rows, tag=tag)
+
+    def delete(self, name: str, keys: DataFrame, key: str, tag: str | None = None) -> None:
+        """Remove the rows of all ``keys``."""
+        RangeTable(self, name, key).change(None, gone=keys, tag=tag)
+
     def write(
         self, name: str, df: DataFrame, partition_by: str | None = None, tag: str | None = None
     ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lumenvec import schemas
 from lumenvec.operators import vector_log
-from lumenvec.operators.upsert import latest_per_key, upsert
+from lumenvec.operators.upsert import latest_per_key
 from lumenvec.plans import presets, refresh, search
 from lumenvec.sources.store import TableStore
 
@@ -94,13 +94,14 @@ def log_merge_stream(stream: DataFrame, store: TableStore, checkpoint: str, quar
     the merged one never replaces it.
     """
     spark = stream.sparkSession
-    empty_state = spark.createDataFrame([], "comment_id bigint, encoded_at timestamp, attempt int, batch_id bigint")
+    if not store.committed(STATE):
+        store.write(STATE, spark.createDataFrame([], "comment_id bigint, encoded_at timestamp, attempt int, batch_id bigint"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = vector_log.split(batch)
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:08d}")
         newest = latest_per_key(good, "comment_id", vector_log.ORDER, ["embedding"])
-        state = store.read(STATE) if store.committed(STATE) else empty_state
+        state = store.read(STATE)
         order = F.struct("encoded_at", "attempt", "batch_id")
         old = state.select("comment_id", F.struct("encoded_at", "attempt", "batch_id").alias("__old"))
         winners = newest.join(old, "comment_id", "left").where(
@@ -109,8 +110,8 @@ def log_merge_stream(stream: DataFrame, store: TableStore, checkpoint: str, quar
         winners = store.write(f"_merge/batch-{batch_id:08d}", winners)
         at = _now()
         new = winners.select("comment_id", "embedding", F.lit(at).cast("timestamp").alias("created_at"))
-        store.write("comment_embeddings", upsert(store.read("comment_embeddings"), new, "comment_id"))
-        store.write(STATE, upsert(state, winners.select(*state.columns), "comment_id"))
+        store.upsert("comment_embeddings", new, "comment_id")
+        store.upsert(STATE, winners.select(*state.columns), "comment_id")
 
     _run(stream, handle, checkpoint)
     store.refresh()

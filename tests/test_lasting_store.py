@@ -38,7 +38,7 @@ def test_sync_leaves_one_good_vector_per_row(spark, sf0001, tmp_path):
     flagged = {(r.entity, r.id) for r in jobs.cascade_reflag(spark, sf0001).where("embedding_needed").collect()}
     renewed = {(r.entity, r.item_id) for r in got.where(F.col("created_at") == F.lit(T1)).collect()}
     assert flagged <= renewed
-    store = TableStore(spark, root)
+    store = jobs.store_for(spark, sf0001, "sync", root)
     assert all(store.read(s.name).where("embedding_needed").count() == 0 for s in ENTITIES)
     jobs.sync_vector_store(spark, sf0001, store_root=root, encoder=ENCODER, run_at=T1 + dt.timedelta(days=1))
     again = {r.entity: r.found for r in TableStore(spark, root).read("sync_report").collect()}
