@@ -6,9 +6,9 @@ each; adding a word to its left or right end gives the intervals of all longer p
 their counts.  Suffixes are sorted by their first words only, as many as the longest phrase has.
 
 A phrase is frequent in the whole corpus only if its words and neighbouring pairs are.  So the
-stored indexes are asked three times, and counts are summed across shards each time: for words,
-for pairs of frequent words, and for longer phrases made of frequent pairs.  Which words and
-pairs are frequent is told to the shards by bit sets of fixed size.  These may let infrequent
+stored indexes are asked several times, and counts are summed across shards each time: for words,
+for pairs of frequent words, for triples of frequent pairs, and for phrases made of frequent
+triples.  What is frequent is told to the shards by bit sets of fixed size.  These may let infrequent
 phrases pass, which the final exact counts then drop; they never hide a frequent one.
 """
 
@@ -51,15 +51,13 @@ def _words_before(words: np.ndarray, depth: int) -> np.ndarray:
 
     The sequence counts as a ring.
     """
-    dense = lambda keys: np.unique(keys, return_inverse=True)[1].astype(np.int64)
-    rank, width, base = words.astype(np.int64), 1, int(words.max(initial=0)) + 1
-    while 2 * width <= depth:
-        rank = dense(rank * (int(rank.max()) + 1) + np.roll(rank, -width))
-        width *= 2
-    while width < depth:
-        rank = dense(rank * base + np.roll(words, -width))
-        width += 1
-    return np.roll(words, 1)[np.argsort(rank, kind="stable")]
+    key, limit, base = words.astype(np.int64), int(words.max(initial=0)) + 1, int(words.max(initial=0)) + 1
+    for width in range(1, depth):
+        if limit * base >= 1 << 63:  # replace keys by their ranks before they overflow
+            key = np.unique(key, return_inverse=True)[1].astype(np.int64)
+            limit = len(key)
+        key, limit = key * base + np.roll(words, -width), limit * base
+    return np.roll(words, 1)[np.argsort(key)]
 
 
 def _steps(before: np.ndarray) -> np.ndarray:
@@ -73,15 +71,18 @@ class PhraseIndex:
     """Intervals of phrases in a text and in its reverse.  Word 0 parts pieces of text."""
 
     def __init__(self, forward: np.ndarray, backward: np.ndarray):
-        self.before, self.steps = (forward, backward), (_steps(forward), _steps(backward))
+        self.before, self._steps = (forward, backward), [None, None]
         self.counts = np.bincount(forward)
         self.first = np.cumsum(self.counts) - self.counts
 
-    def grow(self, phrases: np.ndarray, low: tuple[np.ndarray, np.ndarray], size: np.ndarray, left: bool, allowed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
-        """All phrases that are one word longer on the chosen side: words, intervals and counts.
+    def steps(self, side: int) -> np.ndarray:
+        if self._steps[side] is None:
+            self._steps[side] = _steps(self.before[side])
+        return self._steps[side]
 
-        ``allowed`` tells which pairs of the new word and its neighbour may stand in a phrase.
-        """
+    def grow(self, phrases: np.ndarray, low: tuple[np.ndarray, np.ndarray], size: np.ndarray, left: bool, allowed: Callable[[np.ndarray], np.ndarray], last: bool) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """All ``allowed`` phrases that are one word longer on the chosen side: words, intervals
+        (unless it is the ``last`` step) and counts."""
         near, far = (0, 1) if left else (1, 0)
         at = spans(low[near], size)
         owner = np.repeat(np.arange(len(size)), size)
@@ -94,20 +95,19 @@ class PhraseIndex:
         found = np.diff(np.append(begin, len(order)))
         owner, word = owner[begin], word[begin]
         # In the other direction, an interval's parts stand in the order of the added word.
-        in_near, in_far = self.steps[near][at[order[begin]]], low[far][owner] + begin - (np.cumsum(size) - size)[owner]
-        neighbour = phrases[owner, 0 if left else -1]
+        in_far = low[far][owner] + begin - (np.cumsum(size) - size)[owner]
         keep = np.flatnonzero(word > 0)
-        pair = (word[keep], neighbour[keep]) if left else (neighbour[keep], word[keep])
-        keep = keep[allowed(*pair)]
         longer = np.column_stack((word[keep], phrases[owner[keep]]) if left else (phrases[owner[keep]], word[keep]))
-        both = (in_near[keep], in_far[keep])
+        good = allowed(longer)
+        keep, longer = keep[good], longer[good]
+        both = low if last else (self.steps(near)[at[order[begin[keep]]]], in_far[keep])
         return longer, both if left else both[::-1], found[keep]
 
-    def phrases(self, words: np.ndarray, depth: int, allowed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def phrases(self, words: np.ndarray, depth: int, allowed: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Phrases of 2 up to ``depth`` words that start from ``words``, and their counts."""
         phrases, low, size = words[:, None], (self.first[words],) * 2, self.counts[words]
         for n in range(2, depth + 1):
-            phrases, low, size = self.grow(phrases, low, size, n % 2 == 1, allowed)
+            phrases, low, size = self.grow(phrases, low, size, n % 2 == 1, allowed, n == depth)
             yield phrases, size
 
 
@@ -189,6 +189,14 @@ def _in_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(keys >> np.uint64(_SLOT)).astype(np.int64)] >> ((keys >> np.uint64(_BIT)) & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _phrase_keys(words: np.ndarray) -> np.ndarray:
+    """One key for the words in each row; a single word keeps its own."""
+    out = words[:, 0]
+    for j in range(1, words.shape[1]):
+        out = mix(extend_grams(out, words[:, j]))
+    return out
+
+
 def _ask(indexes: DataFrame, columns: list[str], answer: Callable[[dict[str, object]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """What ``answer`` yields for every stored index."""
 
@@ -217,23 +225,33 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", mi
     totals = stored(words.groupBy("lang").agg(F.sum("f").alias("n")))
     often = words.where(F.col("f") >= min_count)
     frequent = spark.sparkContext.broadcast(_bit_set(often))
-    pair_key = lambda a, b: mix(extend_grams(a, b))
+    sets = [frequent]
 
-    def pairs(row: dict[str, object]) -> Iterator[pa.RecordBatch]:
-        index, keys, seeds = _opened(row, frequent.value)
-        known = np.zeros(len(keys), bool)
-        known[seeds] = True
-        for found, counts in index.phrases(seeds, 2, lambda a, b: known[b]):
-            yield pa.RecordBatch.from_arrays([pa.array(pair_key(*keys[found].T).view(np.int64)), pa.array(counts)], names=["key", "n"])
+    def allowed(keys: np.ndarray, shorter: list) -> Callable[[np.ndarray], np.ndarray]:
+        """Whether a phrase's first and last words, as many as a set in ``shorter`` holds, are frequent."""
+
+        def check(found: np.ndarray) -> np.ndarray:
+            n = min(found.shape[1] - (len(shorter) < found.shape[1]), len(shorter))
+            bits = shorter[n - 1].value
+            return _in_set(bits, _phrase_keys(keys[found[:, :n]])) & _in_set(bits, _phrase_keys(keys[found[:, -n:]]))
+
+        return check
+
+    for size in (2, 3):
+
+        def count(row: dict[str, object], size: int = size, shorter: list = list(sets)) -> Iterator[pa.RecordBatch]:
+            index, keys, seeds = _opened(row, shorter[0].value)
+            *_, (found, counts) = index.phrases(seeds, size, allowed(keys, shorter))
+            yield pa.RecordBatch.from_arrays([pa.array(_phrase_keys(keys[found]).view(np.int64)), pa.array(counts)], names=["key", "n"])
 
-    counted = _ask(indexes, ["keys", "forward", "backward"], pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("f"))
-    linked = spark.sparkContext.broadcast(_bit_set(counted.where(F.col("f") >= min_count)))
+        counted = _ask(indexes, ["keys", "forward", "backward"], count, "key long, n long").groupBy("key").agg(F.sum("n").alias("f"))
+        sets.append(spark.sparkContext.broadcast(_bit_set(counted.where(F.col("f") >= min_count))))
 
     def longer(row: dict[str, object]) -> Iterator[pa.RecordBatch]:
         index, keys, seeds = _opened(row, frequent.value)
         names = np.array([None, *row["words"].as_py()], object)
         langs = np.array([None, *row["langs"].as_py()], object)
-        for found, counts in index.phrases(seeds, MAX_WORDS, lambda a, b: _in_set(linked.value, pair_key(keys[a], keys[b]))):
+        for found, counts in index.phrases(seeds, MAX_WORDS, allowed(keys, sets)):
             phrases = [" ".join(x) for x in names[found].tolist()]
             kind = np.full(len(found), found.shape[1], np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(langs[found[:, 0]], pa.string()), pa.array(phrases, pa.string()), pa.array(kind), pa.array(counts)], names=["lang", "phrase", "words", "n"])
