@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +67,13 @@ class WordIds:
         self.start, self.size, self.values = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Encode new words, a few thousand in one text, and part the ids by their offsets."""
+        """Encode new words, a few hundred in one text, and part the ids by their offsets."""
         sizes, values = [], []
-        for i in range(0, len(words), 4096):
-            part = words[i : i + 4096]
+        for i in range(0, len(words), 256):
+            part = words[i : i + 256]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             begin = np.cumsum([0, *(len(w) + 1 for w in part)])
-            at = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.ids))
+            at = np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2]
             sizes.append(np.diff(np.searchsorted(at, begin)))
             values.append(np.array(found.ids, np.uint32))
         size = np.concatenate(sizes)
@@ -313,6 +314,6 @@ def file_documents(spark: SparkSession, folder: str, tokenizer_file: str | None
     columns are ignored.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = stored(encode_ids(spark.read.parquet(table_path(folder, "documents")), tokenizer_file))
+    tokens = stored(encode_ids(spark.read.parquet(table_path(folder, "documents")), tokenizer_file), compression="zstd")
     found = read_token_files(write_token_files(tokens, new_run_dir(spark, "token-files")))
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
