@@ -22,8 +22,9 @@ from lumenvec.operators import quality, rollup, vector_log
 from lumenvec.operators.encode import embed
 from lumenvec.operators.encoders import TokenHashEncoder, default_encoder
 from lumenvec.operators.upsert import latest_per_key
-from lumenvec.plans import analytics, hybrid, presets, refresh, search, sync
+from lumenvec.plans import analytics, feedback, hybrid, presets, refresh, search, sync
 from lumenvec.plans.lasting_index import LastingIndex
+from lumenvec.plans.passages import embed_passages
 from lumenvec.plans.presets import ENTITIES
 from lumenvec.session import new_run_dir
 from lumenvec.sources.ranges import RangeTable
@@ -165,6 +166,12 @@ def embed_with_model(spark, tables_dir):
     return out.select(parts[0].alias("entity"), parts[1].cast("bigint").alias("id"), "embedding", "attempts", "error")
 
 
+def comment_passages(spark, tables_dir, store_root=None, encoder=None, run_at: dt.datetime | None = None, **options):
+    """Long comments cut into overlapping passages, each stored with a vector."""
+    store = store_for(spark, tables_dir, "passages", store_root)
+    return embed_passages(store, encoder or TokenHashEncoder(384), (run_at or run_time()).strftime("%Y%m%dT%H%M%S%f"), **options)
+
+
 # -- queue and audits --------------------------------------------------------------------
 def pending_backlog(spark, tables_dir):
     """Rows waiting for a vector, per entity and flag state."""
@@ -469,6 +476,16 @@ def explain_ratings(spark, tables_dir):
     return analytics.explain_ratings(tables(spark, tables_dir))
 
 
+def recurring_feedback(spark, tables_dir):
+    """Remarks about a course that students make again in later years."""
+    return feedback.recurring_feedback(tables(spark, tables_dir))
+
+
+def predict_course_scores(spark, tables_dir):
+    """Each course's mean score beside the one that its students' comments lead to expect."""
+    return feedback.predict_course_scores(tables(spark, tables_dir))
+
+
 def approx_distinct_texts(spark, tables_dir):
     """Estimated distinct comment texts per course."""
     return analytics.approx_distinct_texts(tables(spark, tables_dir))
