@@ -34,3 +34,25 @@ def embed_once(store: TableStore, texts: DataFrame, encoder, run: str, **options
     made = store.read(own)
     made = made if known is None else made.unionByName(known)
     return keyed.join(made, "digest").select("id", "embedding", "attempts", "error")
+
+
+#: One row with the name of the encoder whose vectors a store holds.
+ENCODER_TABLE = "vector_encoder"
+
+
+def encoder_name(store: TableStore) -> str | None:
+    """The encoder of the store's vectors, or None if none was recorded yet."""
+    return store.read_whole(ENCODER_TABLE).first()["encoder"] if store.committed(ENCODER_TABLE) else None
+
+
+def named(store: TableStore, encoder) -> DataFrame:
+    return store.spark.createDataFrame([(encoder.cache_key(),)], "encoder string")
+
+
+def require_encoder(store: TableStore, encoder) -> None:
+    """Fail if the store's vectors come from another encoder; record the first one that is used."""
+    found = encoder_name(store)
+    if found is None:
+        store.write(ENCODER_TABLE, named(store, encoder))
+    elif found != encoder.cache_key():
+        raise ValueError(f"the stored vectors come from {found}, not from {encoder.cache_key()}; switch the store's encoder first")

@@ -23,6 +23,7 @@ from lumenvec.operators.encode import embed
 from lumenvec.operators.encoders import TokenHashEncoder, default_encoder
 from lumenvec.operators.upsert import latest_per_key
 from lumenvec.plans import analytics, feedback, hybrid, presets, refresh, search, sync
+from lumenvec.plans.encoder_switch import switch_encoder as switch_store_encoder
 from lumenvec.plans.lasting_index import LastingIndex
 from lumenvec.plans.passages import embed_passages
 from lumenvec.plans.presets import ENTITIES
@@ -343,6 +344,12 @@ def resume_refresh(spark, tables_dir, store_root: str, run_at: dt.datetime, **op
     return refresh_comments(spark, tables_dir, store_root=store_root, run_at=run_at, **options)
 
 
+def switch_encoder(spark, tables_dir, store_root=None, encoder=None, run_at=None, **options):
+    """Encode all rows with another encoder and replace all stored vectors at once."""
+    store = store_for(spark, tables_dir, "switch-encoder", store_root)
+    return switch_store_encoder(store, encoder or TokenHashEncoder(512), run_at or run_time(), **options)
+
+
 def cascade_reflag(spark, tables_dir, store_root=None):
     """Flag instructors and courses again whose text changed since the last refresh."""
     return sync.cascade_reflag(store_for(spark, tables_dir, "reflag", store_root))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenvec.operators.flags import ensure_flag, mark_all, pending
-from lumenvec.plans.encode_once import embed_once
+from lumenvec.plans.encode_once import ENCODER_TABLE, embed_once, named, require_encoder
 from lumenvec.plans.presets import BY_NAME, ENTITIES, EntitySpec
 from lumenvec.sources.store import TableStore
 
@@ -86,6 +86,7 @@ def refresh_entity(
             "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
         )
         store.write(texts_name, snapshot, partition_by="bucket")
+    require_encoder(store, encoder)
     texts = store.read(texts_name)
     buckets = int(texts_name.rsplit("-", 1)[1])
 
@@ -196,11 +197,12 @@ def rebuild(
 ) -> DataFrame:
     """Flag every row of all four tables (stored first), then refresh the chosen entities.
 
-    No vector is deleted.  Use after changing the encoder, since vectors of two encoders
-    must not mix.
+    No vector is deleted.  After a change of the encoder, old and new vectors stand side by side
+    until all rows are done; :mod:`lumenvec.plans.encoder_switch` avoids that.
     """
     tag = f"_runs/rebuild-{run_time.strftime('%Y%m%dT%H%M%S%f')}"
     for spec in ENTITIES:
         if not store.tagged(spec.name, tag):
             store.write(spec.name, mark_all(store.read(spec.name), spec.flag), tag=tag)
+    store.write(ENCODER_TABLE, named(store, encoder))
     return refresh_selected(store, encoder, run_time, only=only, report=report, **options)

@@ -155,16 +155,23 @@ class TableStore:
         ``tag`` is kept with the commit, so that a resumed job can tell which of its steps
         already reached the table.
         """
-        seq = time.time_ns()
-        version = f"v{seq:020d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.root}/{name}/{version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(target)
-        record = self.spark.createDataFrame([(name, version, seq, tag)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._load()[name] = version
-        if tag is not None:
-            self._tags.add((name, tag))
-        return self.spark.read.parquet(target)
+        self.write_together({name: df}, partition_by, tag)
+        return self.spark.read.parquet(self.path(name))
+
+    def write_together(self, tables: dict[str, DataFrame], partition_by: str | None = None, tag: str | None = None) -> None:
+        """Write new versions of several tables, which all become visible with one commit."""
+        records = []
+        for name, df in tables.items():
+            seq = time.time_ns()
+            version = f"v{seq:020d}-{uuid.uuid4().hex[:8]}"
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.parquet(f"{self.root}/{name}/{version}")
+            records.append((name, version, seq, tag))
+        # One file, so that a reader sees all records or none.
+        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        for name, version, _, _ in records:
+            self._load()[name] = version
+            if tag is not None:
+                self._tags.add((name, tag))
