@@ -435,6 +435,12 @@ def hybrid_text_search(spark, tables_dir, encoder=None):
     return hybrid.hybrid_search(t, t("search_requests"), encoder or default_encoder(spark))
 
 
+def answer_context(spark, tables_dir, encoder=None):
+    """Stored texts that fit each search request without repeating each other, for a written answer."""
+    t = tables(spark, tables_dir)
+    return search.answer_context(t, t("search_requests"), encoder or default_encoder(spark))
+
+
 def search_report(spark, tables_dir):
     """Counts of the four vector tables and three sample searches, formatted for reading."""
     return search.report(tables(spark, tables_dir), default_encoder(spark))

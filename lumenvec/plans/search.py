@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenvec.functions.format import preview, score_text
+from lumenvec.functions.vectors import usable
+from lumenvec.operators.diverse import pick_diverse
 from lumenvec.operators.encode import embed
 from lumenvec.operators.search import keep_existing, nearest
 from lumenvec.plans.presets import BY_NAME, ENTITIES
@@ -148,6 +150,23 @@ def batch_search(table, requests: DataFrame, encoder) -> DataFrame:
     )
 
 
+def answer_context(table, requests: DataFrame, encoder, weight: float = 0.7) -> DataFrame:
+    """For every request, ``k`` stored texts of its entity that fit it without repeating each other."""
+    queries = encode_queries(requests.select(F.col("request_id").alias("query_id"), "query_text"), encoder).join(
+        requests.select(F.col("request_id").alias("query_id"), F.col("entity").alias("group"), F.col("k").cast("int").alias("k")), "query_id"
+    )
+    items = all_candidates(table).where(usable("embedding")).select(F.col("entity").alias("group"), "item_id", "embedding")
+    picks = pick_diverse(items, queries, weight).select(
+        F.col("query_id").alias("request_id"), "rank", F.col("group").alias("entity"), "item_id", "similarity"
+    ).checkpoint()
+    parts = []
+    for spec in ENTITIES:
+        mine = picks.where(F.col("entity") == spec.name)
+        rows = table(spec.name).join(mine.select(F.col("item_id").alias(spec.key)).distinct(), spec.key, "left_semi")
+        parts.append(mine.join(spec.texts(table, rows=rows).withColumnRenamed("id", "item_id"), "item_id"))
+    return reduce(DataFrame.unionByName, parts).select("request_id", "rank", "entity", "item_id", "text", "similarity")
+
+
 def instructors_by_comments(table, query: DataFrame, k: int = 3) -> DataFrame:
     """Instructors ranked by their best-matching student comment."""
     from lumenvec.operators.search import score_all
