@@ -1,36 +1,23 @@
 """A stored search index over vectors that takes new, changed and deleted vectors.
 
 Centroids are trained once, when the index is built.  Each vector belongs to the list of its
-nearest centroid and has a short code: its values as whole numbers from -127 to 127.  A search
-compares codes within the lists nearest to a query, and scores only the best candidates with their
-full vectors.  The index is a table of the store, so a change rewrites only the key ranges it
-touches, and trains nothing.
+nearest centroid.  A search compares each query with all vectors in the lists nearest to it.  The
+index is a table of the store, so a change rewrites only the key ranges it touches, and trains
+nothing.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenvec.functions.vectors import cosine
 from lumenvec.operators.neighbors import build_index, nearest_lists, place_in_lists, top_k_in_lists
+from lumenvec.session import shared_dir
 from lumenvec.sources.store import TableStore
 
 #: Lists that a search reads for each query.
 PROBES = 16
-#: Candidates per wanted result that are scored with their full vectors.
-CANDIDATES = 4
-
-
-def _coded(rows: DataFrame) -> DataFrame:
-    """Add ``code``; the largest value is found once per vector."""
-    return rows.withColumn("code", F.aggregate(
-        "embedding",
-        F.lit(0.0),
-        lambda largest, x: F.greatest(largest, F.abs(x).cast("double")),
-        lambda largest: F.transform("embedding", lambda x: F.round(x * 127 / largest).cast("tinyint")),
-    ))
 
 
 class LastingIndex:
@@ -38,19 +25,20 @@ class LastingIndex:
 
     def __init__(self, store: TableStore, name: str, key: str):
         self.store, self.name, self.key = store, name, key
+        self.trained = f"{name}_list_centroids"
 
     def built(self) -> bool:
-        return self.store.committed(f"{self.name}_centroids")
+        return self.store.committed(self.trained)
 
     def build(self, vectors: DataFrame) -> None:
         """Train centroids and store all ``vectors`` (``key, embedding``; none of them all zeros)."""
         index = build_index(vectors, self.key)
-        self.store.write(self.name, _coded(index.rows.select(self.key, "embedding", "list")))
+        self.store.write(self.name, index.rows.select(self.key, "embedding", "list"))
         rows = [(i, c.tolist()) for i, c in enumerate(index.centroids)]
-        self.store.write(f"{self.name}_centroids", self.store.spark.createDataFrame(rows, "list bigint, centroid array<double>"))
+        self.store.write(self.trained, self.store.spark.createDataFrame(rows, "list bigint, centroid array<double>"))
 
     def _centroids(self) -> np.ndarray:
-        rows = self.store.read(f"{self.name}_centroids").orderBy("list").collect()
+        rows = self.store.read(self.trained).orderBy("list").collect()
         return np.array([r["centroid"] for r in rows])
 
     def put(self, vectors: DataFrame) -> None:
@@ -60,7 +48,7 @@ class LastingIndex:
             self.build(vectors)
             return
         placed = place_in_lists(vectors.select(self.key, "embedding"), "embedding", centroids, nearest_lists(np.ones(len(centroids)), 1))
-        self.store.upsert(self.name, _coded(placed.drop("angle")), self.key)
+        self.store.upsert(self.name, placed.drop("angle"), self.key)
 
     def remove(self, keys: DataFrame) -> None:
         self.store.delete(self.name, keys, self.key)
@@ -70,15 +58,11 @@ class LastingIndex:
 
         Similarities are exact; some of the true nearest may be missing.
         """
-        centroids, rows = self._centroids(), self.store.read(self.name)
-        queries = queries.select(query_key, "embedding")
-        full = rows.select(F.col(self.key).alias("neighbor_id"), F.col("embedding").alias("__found"))
+        shared_dir(self.store.spark)
+        centroids = self._centroids()
+        rows = self.store.read(self.name).withColumnRenamed(self.key, "neighbor_id")
+        queries = queries.select(query_key, "embedding", F.lit(k).alias("k")).checkpoint()
         if not len(centroids):
-            return queries.join(full, F.lit(False)).select(query_key, F.lit(1).alias("rank"), "neighbor_id", F.lit(0.0).alias("similarity"))
-        wanted = queries.withColumn("k", F.lit(CANDIDATES * k))
-        near = place_in_lists(wanted, "embedding", centroids, nearest_lists(np.ones(len(centroids)), probes))
-        codes = rows.select(F.col(self.key).alias("neighbor_id"), F.col("code").alias("embedding"), "list")
-        likely = top_k_in_lists(codes, near, "neighbor_id", query_key, exclude_same_key).select(query_key, "neighbor_id")
-        scored = likely.join(full, "neighbor_id").join(queries, query_key).select(query_key, "neighbor_id", cosine("embedding", "__found").alias("similarity"))
-        order = Window.partitionBy(query_key).orderBy(F.desc("similarity"), "neighbor_id")
-        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(query_key, "rank", "neighbor_id", "similarity")
+            return queries.join(rows.select("neighbor_id"), F.lit(False)).select(query_key, F.lit(1).alias("rank"), "neighbor_id", F.lit(0.0).alias("similarity"))
+        near = place_in_lists(queries, "embedding", centroids, nearest_lists(np.ones(len(centroids)), probes))
+        return top_k_in_lists(rows, near, "neighbor_id", query_key, exclude_same_key)

@@ -183,3 +183,16 @@ def test_lasting_index_finds_neighbours_without_training_again(spark, tmp_path,
         hits.append(len(set(best) & got.keys()) / 10)
         assert all(abs(scores[keys == k][0] - s) < 1e-6 for k, s in got.items())
     assert len(found) == 60 and np.mean(hits) >= 0.9
+
+
+def test_lasting_index_tells_vectors_with_one_large_value_apart(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    vectors = np.column_stack((np.full(300, 500.0), rng.normal(size=(300, 8)))).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, embedding array<float>")
+    index = LastingIndex(TableStore(spark, str(tmp_path)), "index", "id")
+    index.build(rows)
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    for r in index.search(rows.where("id >= 290"), "id", 1, exclude_same_key=True, probes=300).collect():
+        scores = units @ units[r["id"]]
+        scores[r["id"]] = -1
+        assert r["neighbor_id"] == scores.argmax()
