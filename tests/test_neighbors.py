@@ -167,3 +167,15 @@ def test_spanning_links_keep_components_with_one_link_per_member():
     chain = np.eye(n, dtype=bool) | np.eye(n, k=-1, dtype=bool)
     src, dst = neighbors._spanning_links(block, block + n, chain)
     assert set(src.tolist()) == {1000} and sorted(dst.tolist()) == list(range(1001, 1000 + 2 * n))
+
+
+def test_only_vectors_with_a_near_copy_are_compared_in_full(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(600, 300)) + 2 * rng.normal(size=(6, 300))[np.arange(600) % 6]
+    vectors[[10, 20, 30]] = vectors[[500, 501, 502]] + 0.1 * rng.normal(size=(3, 300))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "id bigint, unit array<double>")
+    near = {10, 20, 30, 500, 501, 502}
+    assert {r.id for r in neighbors._with_near_sketch(points, "id", 0.98, "unit", block=64).collect()} == near
+    got = {r.id: r.group_id for r in neighbors.near_duplicate_groups(points, "id", 0.98).collect()}
+    assert got == {10: 10, 500: 10, 20: 20, 501: 20, 30: 30, 502: 30}
