@@ -25,12 +25,14 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1, bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path`` with the declared schema of ``name``.
 
-    ``path`` is a folder in which files arrive, or a single file.
+    ``path`` is a folder in which files arrive, or a single file.  A micro-batch takes
+    ``files_per_trigger`` files or, if given, files of ``bytes_per_trigger`` in all.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option(*limit)
     # A file stream takes a single file only by a pattern; this one matches the path alone.
     path = path.rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from lumenvec.operators import vector_log
 from lumenvec.operators.encoders import TokenHashEncoder
 from lumenvec.operators.upsert import upsert
-from lumenvec.plans import presets, refresh, search
+from lumenvec.plans import jobs, presets, refresh, search
 from lumenvec.plans.jobs import tables
 from lumenvec.sources.store import TableStore
-from lumenvec.streaming.refresh_stream import log_merge_stream, read_stream, refresh_stream, search_stream
+from lumenvec.streaming.refresh_stream import _run, log_merge_stream, read_stream, refresh_stream, search_stream
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,3 +82,13 @@ def test_log_merge_stream_never_regresses(spark, sf001):
     assert got == want
     keys = [r.comment_id for r in out.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_small_files_are_stored_in_one_batch(spark, tmp_path):
+    rows = [(i, "comments", f"made-up request {i}", 3) for i in range(6)]
+    table = spark.createDataFrame(rows, "request_id bigint, entity string, query_text string, k int")
+    table.repartition(3).write.parquet(f"{tmp_path}/requests")
+    stream = read_stream(spark, f"{tmp_path}/requests", "search_requests", bytes_per_trigger=jobs.STREAMED)
+    batches = []
+    _run(stream, lambda batch, _: batches.append(batch.count()), f"{tmp_path}/checkpoint")
+    assert batches == [6]
