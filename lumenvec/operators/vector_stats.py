@@ -1,15 +1,40 @@
 """Element-wise means of vectors per group.
 
-A mean is an exact sum divided by a count.  Vectors are exploded to (group, position, value) and
-summed with a partial (map-side) aggregation, so each map task sends at most one row per group and
-position, and a group holding a large share of all rows (one very large course) is reduced inside
-every task instead of being gathered into one.
+A mean is a sum divided by a count.  Each task adds up the vectors of a group within every batch it
+reads, so a group holding a large share of all rows (one very large course) sends a few sums instead
+of all its vectors; the sums of a group are then added up in one place.  No group and no batch sends
+more rows than it has vectors.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from lumenvec.session import ship_library
+
+
+def _batch_sums(batches):
+    """Per batch, group and vector length: the group, the number of its vectors and their sum."""
+    for batch in batches:
+        groups = pc.dictionary_encode(batch.column(0), null_encoding="encode")
+        codes, vectors = groups.indices.to_numpy(), batch.column(1)
+        lengths = pc.list_value_length(vectors).to_numpy()
+        for length in np.unique(lengths):
+            mine = np.flatnonzero(lengths == length)
+            order = mine[np.argsort(codes[mine], kind="stable")]
+            present, starts, counts = np.unique(codes[order], return_index=True, return_counts=True)
+            values = vectors.take(pa.array(order)).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            sums = np.add.reduceat(values.reshape(-1, length), starts, axis=0)
+            offsets = pa.array(np.arange(len(present) + 1, dtype=np.int32) * length)
+            yield pa.RecordBatch.from_arrays(
+                [groups.dictionary.take(pa.array(present)), pa.array(counts.astype(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(sums.reshape(-1)))],
+                names=["group", "n", "sum"],
+            )
 
 
 def mean_vectors(df: DataFrame, group: str, vector: str = "embedding") -> DataFrame:
@@ -17,10 +42,27 @@ def mean_vectors(df: DataFrame, group: str, vector: str = "embedding") -> DataFr
 
     All vectors of a group must have the same length, at least 1.
     """
-    sums = df.select(group, F.posexplode(vector).alias("__pos", "__x")).groupBy(group, "__pos").agg(
-        F.sum(F.col("__x").cast("double")).alias("__s"), F.count(F.lit(1)).alias("__n")
-    )
-    return sums.groupBy(group).agg(
-        F.max("__n").cast("bigint").alias("n"),
-        F.array_sort(F.collect_list(F.struct("__pos", (F.col("__s") / F.col("__n")).alias("__m")))).alias("__v"),
-    ).select(group, "n", F.col("__v.__m").alias("mean"))
+    ship_library(df.sparkSession)
+    dtype = df.schema[group].dataType
+    schema_type = to_arrow_type(dtype)
+    schema = f"group {dtype.simpleString()}, n bigint, sum array<double>"
+
+    def means(batches):
+        totals: dict = {}
+        for batch in batches:
+            sums = batch.column(2)
+            rows = sums.flatten().to_numpy(), sums.offsets.to_numpy() - sums.offsets[0].as_py()
+            for i, (key, n) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                added = rows[0][rows[1][i] : rows[1][i + 1]]
+                if key in totals:
+                    totals[key][0] += n
+                    totals[key][1] += added
+                else:
+                    totals[key] = [n, added.copy()]
+        for key, (n, total) in totals.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key], schema_type), pa.array([n], pa.int64()), pa.array([total / n], pa.list_(pa.float64()))], names=["group", "n", "sum"]
+            )
+
+    parts = df.where(F.col(vector).isNotNull()).select(group, vector).mapInArrow(_batch_sums, schema)
+    return parts.repartition("group").mapInArrow(means, schema).select(F.col("group").alias(group), "n", F.col("sum").alias("mean"))
