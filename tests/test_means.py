@@ -1,8 +1,9 @@
 """Means of vectors per group."""
 
 import numpy as np
+import pyarrow as pa
 
-from lumenvec.operators.vector_stats import mean_vectors
+from lumenvec.operators.vector_stats import _batch_sums, mean_vectors
 
 
 def test_means_of_groups_of_any_size(spark):
@@ -18,3 +19,13 @@ def test_means_of_groups_of_any_size(spark):
         assert n == len(mine) and np.allclose(mean, np.mean(mine, axis=0), rtol=1e-12)
     # Vectors are added up whole; a row for each of their values would multiply what is shuffled.
     assert "Generate" not in means._jdf.queryExecution().executedPlan().toString()
+
+
+def test_single_vectors_are_passed_on_as_they_are():
+    groups, vectors = pa.array([1, 2, 2, 3]), pa.array([[1.0, 2.0], [3.0, 4.0], [5.0, 6.0], [7.0, 8.0]], pa.list_(pa.float32()))
+    parts = [r for b in _batch_sums([pa.RecordBatch.from_arrays([groups, vectors], names=["g", "v"])]) for r in b.to_pylist()]
+    assert sorted(parts, key=lambda r: r["group"]) == [
+        {"group": 1, "n": 1, "vector": [1.0, 2.0], "sum": None},
+        {"group": 2, "n": 2, "vector": None, "sum": [8.0, 10.0]},
+        {"group": 3, "n": 1, "vector": [7.0, 8.0], "sum": None},
+    ]
