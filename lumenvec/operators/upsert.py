@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,25 @@ def upsert(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(new.select(*old.columns))
 
 
+def upsert_within(old: DataFrame, new: DataFrame, key: str, part: str) -> DataFrame:
+    """As :func:`upsert`, for rows that are to lie together by ``part``, which follows from the key.
+
+    All rows are shuffled once, by ``part``.
+    """
+    return _marked(old, new.select(*old.columns), key, part).where("__new = __changed").drop("__new", "__changed")
+
+
+def delete_within(old: DataFrame, gone: DataFrame, key: str, part: str) -> DataFrame:
+    """``old`` rows whose key is not in ``gone`` (``key, part``), shuffled once, by ``part``."""
+    return _marked(old, gone.select(key, part), key, part).where("NOT __changed").drop("__new", "__changed")
+
+
+def _marked(old: DataFrame, new: DataFrame, key: str, part: str) -> DataFrame:
+    """The rows of both, with ``__new`` for those of ``new`` and ``__changed`` where ``new`` holds the key."""
+    both = old.withColumn("__new", F.lit(False)).unionByName(new.withColumn("__new", F.lit(True)), allowMissingColumns=True)
+    return both.repartition(part).withColumn("__changed", F.max("__new").over(Window.partitionBy(part, key)))
+
+
 def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
     """One row per key: the one with the greatest ``order`` columns, compared left to right.
 

@@ -14,7 +14,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenvec.operators.upsert import latest_per_key, upsert
+from lumenvec.operators.upsert import delete_within, latest_per_key, upsert_within
 
 if TYPE_CHECKING:
     from lumenvec.sources.store import TableStore
@@ -36,13 +36,13 @@ class RangeTable:
 
     def _write_layer(self, df: DataFrame) -> str:
         layer = f"m{uuid.uuid4().hex}"
-        df.repartition("range_start").write.partitionBy("range_start").parquet(f"{self.folder}/layer={layer}")
+        df.write.partitionBy("range_start").parquet(f"{self.folder}/layer={layer}")
         return layer
 
     def create(self, df: DataFrame) -> None:
         """Store ``df`` as the whole table."""
         ranged = self._ranged(df)
-        layer = self._write_layer(ranged)
+        layer = self._write_layer(ranged.repartition("range_start"))
         current = ranged.select("range_start").distinct()
         self.store.write(self.layers, current.select(
             "range_start", F.lit(layer).alias("layer"), F.lit(None).cast("bigint").alias("merged_to")
@@ -59,13 +59,21 @@ class RangeTable:
 
     def change(self, new: DataFrame | None, gone: DataFrame | None = None, tag: str | None = None, merged_to: int | None = None) -> str:
         """Replace or add the rows ``new`` and remove the keys ``gone``; returns the new layer."""
-        if not self.store._follows(self.layers, self.name):
-            self.create(self.store.read_whole(self.name))
-        keys = (new if gone is None else gone).select(self.key)
-        touched = self._ranged(keys).select("range_start").distinct()
-        old = self.read().drop("layer").join(touched, "range_start", "left_semi")
-        rows = old.join(gone.select(self.key), self.key, "left_anti") if new is None else upsert(old, self._ranged(new), self.key)
-        layer = self._write_layer(rows)
+        first = not self.store._follows(self.layers, self.name)
+        changes = self._ranged(gone.select(self.key) if new is None else new)
+        touched = changes.select("range_start").distinct()
+        if first:  # every range is written anyway, so the change goes in with it
+            old = self._ranged(self.store.read_whole(self.name))
+            touched = old.select("range_start").distinct().unionByName(touched).distinct()
+        else:
+            old = self.read().drop("layer").join(touched, "range_start", "left_semi")
+        merged = delete_within if new is None else upsert_within
+        layer = self._write_layer(merged(old, changes, self.key, "range_start"))
+        if first:
+            self.store.write(self.layers, touched.select(
+                "range_start", F.lit(layer).alias("layer"), F.lit(merged_to).cast("bigint").alias("merged_to")
+            ), tag=tag)
+            return layer
         layers = self.store.read_whole(self.layers)
         kept = layers.join(touched, "range_start", "left_anti").unionByName(touched.withColumn("layer", F.lit(layer)), allowMissingColumns=True)
         done = layers.agg(F.max("merged_to")).collect()[0][0] if merged_to is None else merged_to

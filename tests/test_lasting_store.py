@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lumenvec.operators.encoders import TokenHashEncoder
 from lumenvec.plans import jobs
 from lumenvec.plans.presets import ENTITIES
+from lumenvec.operators.upsert import upsert_within
 from lumenvec.sources.ranges import RangeTable
 from lumenvec.sources.store import TableStore
 
@@ -68,3 +69,16 @@ def test_merge_rewrites_only_touched_ranges(spark, tmp_path):
     assert {r.range_start for r in ranges.read().where(F.col("layer") == layer).collect()} == {10, 40}
     assert ranges.merge(changes, order="change_id") is None
     assert _files(ranges.folder) == after
+
+
+def test_first_change_writes_the_table_once_and_shuffles_it_once(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "old") for i in range(25)], "id bigint, value string")
+    for kind, expected in (("upsert", {**{i: "old" for i in range(25)}, 3: "new", 90: "new"}), ("delete", {i: "old" for i in range(25) if i != 3})):
+        store = TableStore(spark, str(tmp_path / kind), source=lambda name: rows)
+        ranges = RangeTable(store, "things", "id", width=10)
+        changes = spark.createDataFrame([(3, "new"), (90, "new")], "id bigint, value string")
+        ranges.change(*((changes,) if kind == "upsert" else (None, changes)))
+        assert {r.id: r.value for r in store.read("things").collect()} == expected
+        assert len({f.split("layer=")[1].split("/")[0] for f in map(str, _files(ranges.folder))}) == 1
+    merged = upsert_within(rows.withColumn("part", F.lit(1)), changes.withColumn("part", F.lit(1)), "id", "part")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
