@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import types as T
 
 from lumenvec.operators import neighbors
+from tests.helpers import brute_top_k
 
 DIM = 384
 
@@ -179,3 +180,19 @@ def test_only_vectors_with_a_near_copy_are_compared_in_full(spark):
     assert {r.id for r in neighbors._with_near_sketch(points, "id", 0.98, "unit", block=64).collect()} == near
     got = {r.id: r.group_id for r in neighbors.near_duplicate_groups(points, "id", 0.98).collect()}
     assert got == {10: 10, 500: 10, 20: 20, 501: 20, 30: 30, 502: 30}
+
+
+def test_vectors_are_shuffled_once_and_scored_in_slices(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    items = {i: rng.normal(size=4).tolist() for i in range(60)}
+    rows = spark.createDataFrame([(i, v, i % 2) for i, v in items.items()], "item_id bigint, embedding array<double>, list bigint")
+    queries = rows.selectExpr("item_id AS query_id", "embedding AS embedding", "3 AS k", "list AS list")
+    monkeypatch.setattr(neighbors, "MAX_SIMILARITIES", 100)
+    hits = neighbors.top_k_in_lists(rows, queries, "item_id", "query_id", exclude_same_key=True, block=16)
+    got = {}
+    for r in hits.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.item_id)
+    for i, v in items.items():
+        assert got[i] == [k for k, _ in brute_top_k({k: x for k, x in items.items() if k % 2 == i % 2}, v, 3, exclude=i)]
+    plan = neighbors._blocks(rows, queries, "item_id", "query_id", 16).applyInPandas(lambda a, b: a, rows.schema)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
