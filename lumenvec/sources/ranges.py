@@ -4,6 +4,9 @@ Every write of some ranges is a new layer: ``<root>/<name>/ranges/layer=<id>/ran
 A small table, committed through the :class:`TableStore`, names the current layer of each range
 and the last change merged.  Readers join with it, which prunes all other folders; a change
 becomes visible as a whole with that one commit, and files of untouched ranges stay as they are.
+
+Removed keys may also wait in a narrow table, which readers take into account and the next change
+works in; so rows that are removed just before others change cost no rewrite of their own.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ if TYPE_CHECKING:
 
 WIDTH = 4096
 
+#: Removed keys that wait for the next change; readers broadcast them.
+MAX_WAITING = 1_000_000
+
 
 class RangeTable:
     """Rows of ``name`` with a unique integer ``key``, stored in ranges of ``width`` keys."""
@@ -29,6 +35,7 @@ class RangeTable:
         self.store, self.name, self.key, self.width = store, name, key, width
         self.folder = f"{store.root}/{name}/ranges"
         self.layers = f"{name}_layers"
+        self.removed = f"{name}_removed"
 
     def _ranged(self, df: DataFrame) -> DataFrame:
         key = F.col(self.key)
@@ -48,6 +55,27 @@ class RangeTable:
             "range_start", F.lit(layer).alias("layer"), F.lit(None).cast("bigint").alias("merged_to")
         ))
 
+    def waiting(self) -> DataFrame | None:
+        """Keys removed since the last change of the table, or None."""
+        follows = self.store._follows
+        if follows(self.removed, self.name) and follows(self.removed, self.layers):
+            return self.store.read_whole(self.removed)
+        return None
+
+    def without_removed(self, rows: DataFrame) -> DataFrame:
+        removed = self.waiting()
+        if removed is None:
+            return rows
+        same = F.col(removed.columns[0]).eqNullSafe(F.col("__removed"))
+        return rows.join(F.broadcast(removed.toDF("__removed")), same, "left_anti")
+
+    def remove(self, keys: DataFrame, tag: str | None = None) -> None:
+        """Remove the rows of all ``keys``; no other row is written, unless over ``MAX_WAITING`` keys wait by now."""
+        keys, earlier = keys.select(self.key), self.waiting()
+        self.store.write(self.removed, (keys if earlier is None else keys.unionByName(earlier)).distinct(), tag=tag)
+        if self.waiting().count() > MAX_WAITING:
+            self.change(None, gone=self.waiting(), tag=tag)
+
     def read(self) -> DataFrame:
         """The current rows, with ``range_start`` and the ``layer`` that holds them."""
         current = self.store.read_whole(self.layers).select("range_start", "layer")
@@ -55,7 +83,8 @@ class RangeTable:
         if not live:
             return self.store.read_whole(self.name).withColumns({"range_start": F.lit(0).cast("bigint"), "layer": F.lit("")}).limit(0)
         rows = self.store.spark.read.option("basePath", self.folder).parquet(*live)
-        return rows.withColumn("range_start", F.col("range_start").cast("bigint")).join(current, ["range_start", "layer"])
+        rows = rows.withColumn("range_start", F.col("range_start").cast("bigint")).join(current, ["range_start", "layer"])
+        return self.without_removed(rows)
 
     def change(self, new: DataFrame | None, gone: DataFrame | None = None, tag: str | None = None, merged_to: int | None = None) -> str:
         """Replace or add the rows ``new`` and remove the keys ``gone``; returns the new layer."""
@@ -63,9 +92,11 @@ class RangeTable:
         changes = self._ranged(gone.select(self.key) if new is None else new)
         touched = changes.select("range_start").distinct()
         if first:  # every range is written anyway, so the change goes in with it
-            old = self._ranged(self.store.read_whole(self.name))
+            old = self._ranged(self.without_removed(self.store.read_whole(self.name)))
             touched = old.select("range_start").distinct().unionByName(touched).distinct()
         else:
+            if (removed := self.waiting()) is not None:
+                touched = touched.unionByName(self._ranged(removed).select("range_start")).distinct()
             old = self.read().drop("layer").join(touched, "range_start", "left_semi")
         merged = delete_within if new is None else upsert_within
         layer = self._write_layer(merged(old, changes, self.key, "range_start"))

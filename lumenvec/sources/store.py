@@ -6,9 +6,9 @@ folder is complete is one commit record appended to ``<root>/_commits``.  Reader
 newest committed version of each table.  A job that dies while writing leaves the previous
 version untouched; a half-written folder is never read.
 
-Small changes need no new version of the whole table.  ``upsert`` and ``delete`` rewrite only the
-key ranges they touch (:mod:`lumenvec.sources.ranges`), and ``patch`` stores new values of one
-column as narrow rows beside the table.  ``read`` puts all of this together.
+Small changes need no new version of the whole table.  ``upsert`` rewrites only the key ranges it
+touches (:mod:`lumenvec.sources.ranges`), ``delete`` stores the removed keys, and ``patch`` new values
+of one column, as narrow rows beside the table.  ``read`` puts all of this together.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The table as it is now, with all changes since its last whole version."""
         ranges = RangeTable(self, name)
-        rows = ranges.read().drop("range_start", "layer") if self._follows(ranges.layers, name) else self.read_whole(name)
+        rows = ranges.read().drop("range_start", "layer") if self._follows(ranges.layers, name) else ranges.without_removed(self.read_whole(name))
         for patches in self.names(f"{name}_patch_"):
             if self._follows(patches, name):
                 rows = self._patched(rows, patches, patches.removeprefix(f"{name}_patch_"))
@@ -144,8 +144,8 @@ class TableStore:
         RangeTable(self, name, key).change(rows, tag=tag)
 
     def delete(self, name: str, keys: DataFrame, key: str, tag: str | None = None) -> None:
-        """Remove the rows of all ``keys``."""
-        RangeTable(self, name, key).change(None, gone=keys, tag=tag)
+        """Remove the rows of all ``keys``.  The table itself is written again with its next change."""
+        RangeTable(self, name, key).remove(keys, tag=tag)
 
     def write(
         self, name: str, df: DataFrame, partition_by: str | None = None, tag: str | None = None

@@ -144,6 +144,23 @@ def test_a_sync_stopped_at_any_change_ends_like_a_whole_one(spark, tmp_path):
     assert state(stopped) == state(whole)
 
 
+def test_removed_rows_cost_no_rewrite_of_their_own(spark, tmp_path):
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "id bigint, value string")
+    store = TableStore(spark, str(tmp_path), source=lambda name: rows(*((i, "old") for i in range(0, 20_000, 1000))))
+    found = lambda: {r["id"]: r["value"] for r in TableStore(spark, str(tmp_path), source=store._source).read("things").collect()}
+    expected = {i: "old" for i in range(0, 20_000, 1000)}
+    for gone, new in (((1000, 2000, 7), (2000, "back")), ((2000, 9000), (1, "new")), ((1,), (19_000, "last"))):
+        before = _files(f"{tmp_path}/things")
+        for key in gone:
+            store.delete("things", rows((key, None)), "id")
+            expected.pop(key, None)
+        assert _files(f"{tmp_path}/things") == before
+        assert found() == expected
+        store.upsert("things", rows(new), "id")
+        expected[new[0]] = new[1]
+        assert found() == expected
+
+
 def test_import_keeps_rows_that_changed_since_the_export(spark, tmp_path):
     store = _store(spark, tmp_path, [(1, "a", True), (2, "b", False), (3, "new text", True), (4, "d", None)], [(3, [9.0, 9.0], T1)])
     text = "Question: q. Comment: {}. Category: c".format
