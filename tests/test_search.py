@@ -1,10 +1,11 @@
 """Exact top-k search against NumPy brute force, with ties, zero vectors and groups."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lumenvec.operators.search import keep_existing, nearest, score_all
+from lumenvec.operators.search import MATRIX_ROWS, keep_existing, nearest, score_all, sliced
 from lumenvec.plans import search
 from tests.helpers import brute_top_k, frame, getter
 
@@ -123,3 +124,10 @@ def test_nearest_streams_queries_in_blocks(spark, monkeypatch):
     assert set(got) == set(queries)
     for qid, qv in queries.items():
         assert [i for _, i in sorted(got[qid])] == [w[0] for w in brute_top_k(items, qv, 4)]
+
+
+def test_large_batches_are_sliced_without_losing_rows():
+    batches = [pa.RecordBatch.from_pydict({"id": list(range(n))}) for n in (5000, 0, 3)]
+    parts = list(sliced(batches))
+    assert max(p.num_rows for p in parts) <= MATRIX_ROWS
+    assert [i for p in parts for i in p.column(0).to_pylist()] == [*range(5000), *range(3)]
