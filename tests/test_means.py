@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from lumenvec.operators import cluster
 from lumenvec.operators.vector_stats import _batch_sums, mean_vectors
 
 
@@ -29,3 +30,10 @@ def test_single_vectors_are_passed_on_as_they_are():
         {"group": 2, "n": 2, "vector": None, "sum": [8.0, 10.0]},
         {"group": 3, "n": 1, "vector": [7.0, 8.0], "sum": None},
     ]
+
+
+def test_k_means_adds_up_the_points_of_a_task_before_they_leave_it(spark):
+    # More points than one Arrow batch holds, in one task.
+    points = spark.range(0, 25_000, 1, 1).selectExpr("array(cast(id % 2 as double), cast((id + 1) % 2 as double)) AS unit")
+    rows = cluster._partial_sums(points, 2, np.eye(2), None).collect()
+    assert sorted((r["cluster"], r["changed"], r["sum"]) for r in rows) == [(0, 12_500, [12_500.0, 0.0]), (1, 12_500, [0.0, 12_500.0])]
