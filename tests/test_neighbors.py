@@ -196,3 +196,25 @@ def test_vectors_are_shuffled_once_and_scored_in_slices(spark, monkeypatch):
         assert got[i] == [k for k, _ in brute_top_k({k: x for k, x in items.items() if k % 2 == i % 2}, v, 3, exclude=i)]
     plan = neighbors._blocks(rows, queries, "item_id", "query_id", 16).applyInPandas(lambda a, b: a, rows.schema)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_vectors_are_placed_in_small_matrices(spark):
+    def nearest_of_few(angles, _):
+        if len(angles) > 2048:
+            raise ValueError(f"{len(angles)} vectors at once")
+        return angles == angles.min(axis=1, keepdims=True)
+
+    vectors = spark.range(0, 6000, 1, 1).selectExpr("id", "array(cast(id % 3 as float), 1f) AS embedding")
+    placed = neighbors.place_in_lists(vectors, "embedding", np.array([[0.0, 1.0], [1.0, 0.5]]), nearest_of_few)
+    assert {r["list"]: r["count"] for r in placed.groupBy("list").count().collect()} == {0: 2000, 1: 4000}
+
+
+def test_nearest_lists_equal_a_full_sort():
+    rng = np.random.default_rng(3)
+    for needed in (1, 4, 30):
+        for weights in (np.ones(25), rng.integers(0, 6, 25)):
+            angles = np.round(rng.random((40, 25)), 1)  # many lists are equally near
+            order = np.argsort(angles, axis=1, kind="stable")
+            before = np.cumsum(weights[order], axis=1) - weights[order]
+            expected = [set(o[b < needed]) for o, b in zip(order, before)]
+            assert [set(np.flatnonzero(row)) for row in neighbors.nearest_lists(weights, needed)(angles, None)] == expected
