@@ -123,6 +123,18 @@ def test_exact_top_k_equals_brute_force(spark, block):
         assert got[1000 + i] == _brute(base, q, 5)
 
 
+def test_exact_top_k_sends_queries_to_few_lists(spark, monkeypatch):
+    base, queries, _, bdf, qdf = _search_data(spark)
+    monkeypatch.setattr(neighbors, "MAX_EXACT_LISTS", 4)
+    monkeypatch.setattr(neighbors, "TRAINED_ON", 100)
+    build, built = neighbors.build_index, []
+    monkeypatch.setattr(neighbors, "build_index", lambda *a, **kw: built.append(build(*a, **kw)) or built[-1])
+    got = _hits(neighbors.exact_top_k(bdf, qdf, 5, "item_id", "query_id"))
+    assert len(built[0].centroids) == 4 and built[0].sizes.sum() == len(base) - 1
+    for i, q in enumerate(queries):
+        assert got[1000 + i] == _brute(base, q, 5)
+
+
 def test_exact_top_k_of_few_items_ends_with_unscored_pairs(spark):
     rows = [(1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 1.0]), (4, None)]
     items = spark.createDataFrame(rows, "item_id bigint, embedding array<double>")
