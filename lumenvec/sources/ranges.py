@@ -46,6 +46,23 @@ class RangeTable:
         df.write.partitionBy("range_start").parquet(f"{self.folder}/layer={layer}")
         return layer
 
+    def _layer_of(self, tag: str | None, df: DataFrame) -> str:
+        """Write the layer of the change ``tag``, or find it if the change stopped after that was done.
+
+        A layer made from an earlier state of the table is not used.
+        """
+        if tag is None:
+            return self._write_layer(df)
+        record = f"{tag}/layer-{self.name}"
+        state = " ".join(self.store.version(n) or "-" for n in (self.name, self.layers, self.removed))
+        if self.store.committed(record):
+            done = self.store.read_whole(record).first()
+            if done["state"] == state:
+                return done["layer"]
+        layer = self._write_layer(df)
+        self.store.write(record, self.store.spark.createDataFrame([(layer, state)], "layer string, state string"))
+        return layer
+
     def create(self, df: DataFrame) -> None:
         """Store ``df`` as the whole table."""
         ranged = self._ranged(df)
@@ -87,7 +104,10 @@ class RangeTable:
         return self.without_removed(rows)
 
     def change(self, new: DataFrame | None, gone: DataFrame | None = None, tag: str | None = None, merged_to: int | None = None) -> str:
-        """Replace or add the rows ``new`` and remove the keys ``gone``; returns the new layer."""
+        """Replace or add the rows ``new`` and remove the keys ``gone``; returns the new layer.
+
+        A ``tag`` names this change: stopped and started again, it does not write its rows twice.
+        """
         first = not self.store._follows(self.layers, self.name)
         changes = self._ranged(gone.select(self.key) if new is None else new)
         touched = changes.select("range_start").distinct()
@@ -99,7 +119,7 @@ class RangeTable:
                 touched = touched.unionByName(self._ranged(removed).select("range_start")).distinct()
             old = self.read().drop("layer").join(touched, "range_start", "left_semi")
         merged = delete_within if new is None else upsert_within
-        layer = self._write_layer(merged(old, changes, self.key, "range_start"))
+        layer = self._layer_of(tag, merged(old, changes, self.key, "range_start"))
         if first:
             self.store.write(self.layers, touched.select(
                 "range_start", F.lit(layer).alias("layer"), F.lit(merged_to).cast("bigint").alias("merged_to")

@@ -88,8 +88,12 @@ class TableStore:
         """Committed table names that start with ``prefix``."""
         return sorted(n for n in self._load() if n.startswith(prefix))
 
+    def version(self, name: str) -> str | None:
+        """The last whole version of a table that was committed here."""
+        return self._load().get(name)
+
     def path(self, name: str) -> str | None:
-        version = self._load().get(name)
+        version = self.version(name)
         return None if version is None else f"{self.root}/{name}/{version}"
 
     # -- read and write ---------------------------------------------------------------

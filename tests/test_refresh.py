@@ -1,6 +1,7 @@
 """Refresh runs: flags, upserts, failures that stay pending, resuming after a stop."""
 
 import datetime as dt
+import os
 import sys
 import tempfile
 
@@ -120,6 +121,31 @@ def test_resume_equals_one_uninterrupted_run(spark, stops):
     assert len(keys) == len(set(keys))
 
 
+def test_a_finished_layer_is_not_written_again(spark):
+    source, root = _tables(spark), tempfile.mkdtemp(prefix="layer-")
+    with pytest.raises(KeyboardInterrupt):
+        refresh.refresh_entity(StoppingStore(spark, root, source, "comment_embeddings"), presets.COMMENTS, OkEncoder(), T1)
+    layers = lambda: {name for name in os.listdir(f"{root}/comment_embeddings/ranges") if name.startswith("layer=")}
+    first = layers()
+    store = TableStore(spark, root, source=source)
+    refresh.refresh_entity(store, presets.COMMENTS, OkEncoder(), T1)
+    assert len(first) == 1 and layers() == first
+    assert _state(store)[1] == {i: (2.0, T1) for i in (1, 2, 5, 6, 7)} | {3: (1.0, T0), 99: (1.0, T0)}
+
+    # A layer made before the table changed is of no use.
+    with pytest.raises(KeyboardInterrupt):
+        StoppingStore(spark, root, source, "comment_embeddings").upsert("comment_embeddings", _vector(spark, 1, 5.0), "comment_id", tag="late")
+    store.upsert("comment_embeddings", _vector(spark, 2, 6.0), "comment_id")
+    again = TableStore(spark, root, source=source)
+    again.upsert("comment_embeddings", _vector(spark, 1, 5.0), "comment_id", tag="late")
+    vectors = _state(again)[1]
+    assert (vectors[1][0], vectors[2][0]) == (5.0, 6.0)
+
+
+def _vector(spark, key, value):
+    return spark.createDataFrame([(key, [value] * 4, T1)], "comment_id bigint, embedding array<float>, created_at timestamp")
+
+
 def test_refresh_selected_reports_failures_and_totals(spark):
     t = _tables(spark)
     frames = {n: t(n) for n in ("comments", "comment_embeddings")}
