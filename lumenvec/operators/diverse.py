@@ -40,6 +40,11 @@ def _best(keys: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
     return at[np.lexsort((keys[at], -scores[at]))][:n]
 
 
+def _rivals(scores: np.ndarray, best: np.ndarray, n: int) -> np.ndarray:
+    """Positions of the scores that may belong to the ``n`` highest, given the ``best`` so far in falling order."""
+    return np.flatnonzero(scores >= best[-1] - 10.0**-DECIMALS) if len(best) == n else np.arange(len(scores))
+
+
 def _pick(keys: np.ndarray, units: np.ndarray, query: np.ndarray, k: int, weight: float) -> list[int]:
     """Positions of the picks among the given items, in order."""
     similarity = units @ query
@@ -67,16 +72,18 @@ def _report(items: DataFrame, state: list[dict], weight: float) -> DataFrame:
             units = _units(_matrix(rb.column("embedding"), sent.value[0]["vectors"].shape[1])[0])
             for group in set(groups):
                 rows = np.nonzero(groups == group)[0]
+                own_keys, across = keys[rows], units[rows].T
                 for q, query in enumerate(sent.value):
                     if query["group"] != group:
                         continue
-                    cosines = units[rows] @ query["vectors"].T
-                    overlap = np.maximum.accumulate(cosines[:, 1:], axis=1)
+                    cosines = query["vectors"] @ across
+                    overlap = np.maximum.accumulate(cosines[1:], axis=0)
                     for step in range(min(query["k"], len(query["picks"]) + 1)):
-                        score = weight * cosines[:, 0] - ((1 - weight) * overlap[:, step - 1] if step else 0)
-                        free = ~np.isin(keys[rows], query["picks"][:step])
+                        score = weight * cosines[0] - ((1 - weight) * overlap[step - 1] if step else 0)
                         old = best.get((q, step), (keys[:0], score[:0]))
-                        found = np.append(old[0], keys[rows][free]), np.append(old[1], np.round(score[free], DECIMALS))
+                        at = _rivals(score, old[1], query["width"])
+                        at = at[~np.isin(own_keys[at], query["picks"][:step])]
+                        found = np.append(old[0], own_keys[at]), np.append(old[1], np.round(score[at], DECIMALS))
                         top = _best(*found, query["width"])
                         best[q, step] = found[0][top], found[1][top]
         for (q, step), (found, score) in best.items():

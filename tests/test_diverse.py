@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from lumenvec.operators.diverse import pick_diverse
+from lumenvec.operators.diverse import _rivals, pick_diverse
 from lumenvec.operators.encoders import TokenHashEncoder
 from lumenvec.plans import search
 from tests.helpers import cosine, frame, getter
@@ -41,6 +41,27 @@ def test_equals_greedy_search_over_all_items(spark):
     assert got == want
 
 
+def test_only_items_that_may_be_picked_are_ranked():
+    scores = np.array([0.1, 0.5, 0.4999999999, 0.9, 0.2])
+    assert _rivals(scores, np.array([0.8, 0.5]), 2).tolist() == [1, 2, 3]
+    assert _rivals(scores, np.array([0.8]), 2).tolist() == [0, 1, 2, 3, 4]
+
+
+def test_picks_are_the_same_from_small_batches(spark):
+    rng = np.random.default_rng(4)
+    items = {i: np.append(rng.integers(0, 3, 4), 1.0) for i in range(90)}  # many equal scores
+    table = spark.createDataFrame([("a", i, v.tolist()) for i, v in items.items()], "group string, item_id bigint, embedding array<float>")
+    query = spark.createDataFrame([(1, "a", 6, [2.0, 1.0, 0.0, 1.0, 1.0])], "query_id bigint, group string, k int, embedding array<float>")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        got = [r.item_id for r in pick_diverse(table.repartition(2), query).orderBy("rank").collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert got == greedy(items, [2.0, 1.0, 0.0, 1.0, 1.0], 6, 0.7)
+
+
 def test_context_holds_texts_and_skips_copies(spark):
     encoder = TokenHashEncoder()
     said = {1: "too much homework", 2: "too much homework", 3: "homework was graded late", 4: None}
